@@ -101,3 +101,11 @@ SAMPLE_STRING_COLS = [GROUP_COL, "industry_name", "country_of_origin", "demograp
 
 # Heavy-tailed columns that the scalers target.
 HEAVY_TAIL_COLS = ["revenues", "scope12_total", "market_cap_billion_usd"]
+
+# Generator features: the declared categories, the true 0/1 flags, and the
+# numeric columns (``electric_vehicles_percent`` holds whole percents above 1
+# in a few rows, so it is modelled as an integer numeric, not a flag).
+MODEL_CATEGORICAL_COLS = CATEGORICAL_COLS
+MODEL_FLAG_COLS = [c for c in FLAG_COLS if c != "electric_vehicles_percent"]
+MODEL_NUMERIC_COLS = DOUBLE_COLS + ["electric_vehicles_percent"]
+MODEL_INTEGER_COLS = ("electric_vehicles_percent",)
