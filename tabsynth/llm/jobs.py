@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsynth.llm.line_dedup import remove_repeated_lines
 from tabsynth.llm.packing import pack_documents
 from tabsynth.llm.substring_dedup import remove_repeated_passages
+from tabsynth.llm.warc_archive import read_archive, write_archive
+from tabsynth.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4096 tokens."""
     return pack_documents(table(spark, folder, "documents")).drop("ids")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds, and how many lines went."""
+    kept = remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), count_col="n_lines_removed")
+    return kept.select("doc_id", "n_lines_removed", "text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive and list the records that are read back from it."""
+    archive = scratch_path(spark, "web-archive")
+    write_archive(table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

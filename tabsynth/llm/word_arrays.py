@@ -16,6 +16,7 @@ import pyarrow as pa
 _SPACES = np.array([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SPACES] = False
+_IS_IN_LINE = np.arange(256) != 0x0A
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 _IS_SIGN = np.zeros(256, dtype=bool)
@@ -96,8 +97,17 @@ def word_arrays(column: pa.Array, fold_case: bool = False, cut_signs: bool = Fal
     ``fold_case`` treats A-Z as a-z.  ``cut_signs`` also begins a new word where
     an ASCII sign follows a Latin letter, but for the apostrophe, ``<``, ``>`` and ``|``.
     """
+    return _arrays(column, _IS_WORD, _FOLDED_VALUE if fold_case else _BYTE_VALUE, cut_signs)
+
+
+def line_arrays(column: pa.Array) -> WordArrays:
+    """Find and hash all non-empty lines of a text column; only line feeds end a line."""
+    return _arrays(column, _IS_IN_LINE, _BYTE_VALUE, False)
+
+
+def _arrays(column: pa.Array, is_inside: np.ndarray, values: np.ndarray, cut_signs: bool) -> WordArrays:
     data, offsets = text_buffers(column)
-    inside = _IS_WORD[data]
+    inside = is_inside[data]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -115,7 +125,7 @@ def word_arrays(column: pa.Array, fold_case: bool = False, cut_signs: bool = Fal
     ends = np.flatnonzero(inside & ~after) + 1
     up, down = _BYTE_POWERS.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * up[: len(data)], out=total[1:])
+    np.cumsum(values[data] * up[: len(data)], out=total[1:])
     hashes = mixed((total[ends] - total[starts]) * down[starts])
     return WordArrays(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
