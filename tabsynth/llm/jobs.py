@@ -12,6 +12,7 @@ from tabsynth.llm.language_id import fit_language_model, identify_languages
 from tabsynth.llm.license_scan import scan_licenses
 from tabsynth.llm.line_dedup import remove_repeated_lines
 from tabsynth.llm.packing import pack_documents
+from tabsynth.llm.set_join import join_similar_documents
 from tabsynth.llm.substring_dedup import remove_repeated_passages
 from tabsynth.llm.vector_dedup import near_duplicate_vectors
 from tabsynth.llm.warc_archive import read_archive, write_archive
@@ -67,3 +68,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in the documents, with the words that differ from their usual wording."""
     return scan_licenses(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return join_similar_documents(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
