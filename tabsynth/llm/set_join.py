@@ -65,7 +65,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     a good one gives few candidates.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = 1 << min(24, max(16, math.ceil(math.log2(size / 200 + 1))))
+    slots = 1 << min(24, max(16, math.ceil(math.log2(size / 400 + 1))))
     counted = docs.select("text").mapInArrow(_count(width, slots), "part int, counts binary")
     summed = counted.groupBy("part").applyInArrow(_add_up, "part int, counts binary")
     out = np.zeros(slots, dtype=np.uint16)
@@ -90,7 +90,7 @@ def _rarest(width: int, percent: int, common: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            shingles, keys, sizes, done = [], [], [], set()
+            shingles, keys, sizes, places, done = [], [], [], [], set()
             for own in shingle_sets(word_arrays(batch.column("text"), fold_case=True), width):
                 n = len(own)
                 if n and (key := set_key(own)) not in done:
@@ -99,8 +99,9 @@ def _rarest(width: int, percent: int, common: np.ndarray):
                     shingles.append(own[np.lexsort((own, common[own % np.uint64(len(common))]))[:most]])
                     keys.append(np.full(most, key))
                     sizes.append(np.full(most, n, dtype=np.int32))
+                    places.append(np.arange(most, dtype=np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(sizes))], names=["shingle", "key", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (keys, sizes, places))], names=["shingle", "key", "size", "place"])
 
     return run
 
@@ -114,13 +115,14 @@ def _fetch(width: int):
     return run
 
 
-def _needed(a: Column, b: Column, percent: int) -> Column:
-    """Least number of rarest shingles that sets of ``a`` and ``b`` shingles share if they are similar.
+def _overlap(a: Column, b: Column, percent: int) -> Column:
+    """Least number of shingles that similar sets of ``a`` and ``b`` shingles share."""
+    return (a + b) * (percent / (100 + percent)) - 1e-6
 
-    All common shingles but those beyond the rarest of one set are among them.
-    """
-    share = percent / 100
-    return share / (1 + share) * (a + b) - share * F.greatest(a, b) - 1e-6
+
+def _needed(a: Column, b: Column, percent: int) -> Column:
+    """Least number of rarest shingles that they share; only those beyond the rarest of one set may be left out."""
+    return _overlap(a, b, percent) - F.greatest(a, b) * (percent / 100)
 
 
 class _Members:
@@ -184,39 +186,47 @@ def _compare(percent: int):
     return run
 
 
-def _links(docs: DataFrame, named: DataFrame, width: int, percent: int, block_rows: int) -> DataFrame:
+def _links(docs: DataFrame, named: DataFrame, width: int, percent: int, block_rows: int, broadcast_ids: int) -> DataFrame:
     """Links that connect all similar sets, between set keys."""
-    rare = docs.select("text").mapInArrow(_rarest(width, percent, _frequencies(docs, width)), "shingle long, key long, size int")
+    rare = docs.select("text").mapInArrow(_rarest(width, percent, _frequencies(docs, width)), "shingle long, key long, size int, place int")
     centres = stored(rare.groupBy("shingle").agg(F.min("key").alias("centre"), F.max("key").alias("last")).where("centre != last").select("shingle", "centre"), "shared-shingles")
     rare = stored(stored(rare.join(centres, "shingle"), "rare-shingles").distinct(), "rare-shingles")
 
     # Each set joins the centre with which it shares most, if that is enough for a link.
-    sizes = stored(rare.select("key", "size").distinct(), "set-sizes")
-    shared = rare.where("key != centre").groupBy("key", "size", "centre").agg(F.count(F.lit(1)).alias("n"))
-    shared = shared.join(sizes.select(F.col("key").alias("centre"), F.col("size").alias("centre_size")), "centre")
-    likely = shared.where(F.col("n") >= _needed(F.col("size"), F.col("centre_size"), percent))
+    # All that two sets share up to their last common rare shingle is counted, so the rest is what may follow in both.
+    middle = rare.where("key = centre").select("shingle", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
+    shared = rare.where("key != centre").join(middle, "shingle").groupBy("key", "size", "centre", "centre_size")
+    shared = shared.agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.max("centre_place").alias("centre_last"))
+    rest = F.least(F.col("size") - F.col("last"), F.col("centre_size") - F.col("centre_last")) - 1
+    likely = shared.where(F.col("n") + rest >= _overlap(F.col("size"), F.col("centre_size"), percent))
     joined = likely.groupBy("key").agg(F.max(F.struct("n", "centre")).alias("best")).select("key", F.col("best.centre").alias("group"))
+    sizes = rare.select("key", "size").distinct()
     placed = stored(sizes.join(joined, "key", "left").withColumn("group", F.coalesce("group", "key")), "groups")
-    groups = stored(placed.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max("size").alias("most")), "group-sizes")
+    groups = stored(placed.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("size").alias("low"), F.max("size").alias("high")), "group-sizes")
     placed = stored(placed.join(groups, "group"), "placed-sets")
 
-    # Sets of the smaller group ask the larger one, if its union holds enough of their rarest shingles.
-    rows = stored(rare.select("shingle", "key").join(placed, "key"), "group-shingles")
-    union = rows.select("shingle", F.col("group").alias("asked"), F.col("members").alias("asked_members"), F.col("least").alias("low"), F.col("most").alias("high")).distinct()
+    # Sets of the smaller group ask the larger one, if its union holds enough of their rarest shingles,
+    # one of them early enough in both for all that must follow it.
+    rows = stored(rare.select("shingle", "key", "place").join(placed, "key"), "group-shingles")
+    union = rows.groupBy("shingle", F.col("group").alias("asked"), F.col("members").alias("asked_members"), F.col("low").alias("asked_low"), F.col("high").alias("asked_high")).agg(F.min("place").alias("asked_place"))
     share = percent / 100
-    low, high = F.greatest("low", F.ceil(F.col("size") * share - 1e-6)), F.least("high", F.floor(F.col("size") / share + 1e-6))
+    low, high = F.greatest("asked_low", F.ceil(F.col("size") * share - 1e-6)), F.least("asked_high", F.floor(F.col("size") / share + 1e-6))
     smaller = F.struct("members", "group") < F.struct("asked_members", "asked")
-    met = rows.join(stored(union, "group-unions"), "shingle").where(smaller & (low <= high))
-    met = met.groupBy("key", "size", "asked", "low", "high").agg(F.count(F.lit(1)).alias("n"))
-    asks = met.where(F.col("n") >= F.least(_needed(F.col("size"), low, percent), _needed(F.col("size"), high, percent))).select("key", F.col("asked").alias("group"))
-    asks = stored(asks, "questions")
+    early = (F.col("size") - F.col("place") >= _overlap(F.col("size"), low, percent)) & (high - F.col("asked_place") >= _overlap(F.col("size"), high, percent))
+    met = rows.join(stored(union, "group-unions"), "shingle").where(smaller & (low <= high)).withColumns({"low": low, "high": high, "early": early})
+    met = met.groupBy("key", "size", "asked", "low", "high").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+    enough = F.least(_needed(F.col("size"), F.col("low"), percent), _needed(F.col("size"), F.col("high"), percent))
+    asks = stored(met.where(F.col("early") & (F.col("n") >= enough)).select("key", F.col("asked").alias("group")), "questions")
 
     # The sets themselves are read again from the texts, once for each key, where a comparison needs them.
     opened = placed.join(asks.select("group").distinct(), "group", "left_semi").select("key")
     wanted = opened.union(placed.where("members > 1").select("key")).union(placed.where("members > 1").select("group")).union(asks.select("key")).distinct()
     source = named.groupBy("key").agg(F.min(F.struct("doc_id", "tag")).alias("source")).join(wanted, "key").select("source.doc_id", "source.tag").distinct()
-    texts = docs.join(stored(source, "set-sources"), ["doc_id", "tag"], "left_semi").select("text")
-    sets = stored(texts.mapInArrow(_fetch(width), "key long, shingles binary").dropDuplicates(["key"]), "sets")
+    source = stored(source, "set-sources")
+    if source.count() <= broadcast_ids:
+        source = F.broadcast(source)
+    texts = docs.join(source, ["doc_id", "tag"], "left_semi").dropDuplicates(["doc_id", "tag"]).select("text")
+    sets = stored(texts.mapInArrow(_fetch(width), "key long, shingles binary"), "sets")
 
     def packed(members: DataFrame, name: str) -> DataFrame:
         shape = "group long, block long, keys binary, sizes binary, shingles binary"
@@ -244,7 +254,7 @@ def _links(docs: DataFrame, named: DataFrame, width: int, percent: int, block_ro
     return found.union(compare(held.join(asked, "group")))
 
 
-def join_similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, block_rows: int = 512, id_col: str = "doc_id", text_col: str = "text", size_name: str = "n_shingles", component_name: str = "component_id") -> DataFrame:
+def join_similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, block_rows: int = 512, broadcast_ids: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text", size_name: str = "n_shingles", component_name: str = "component_id") -> DataFrame:
     """Connect documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` % or more.
 
     Returns the rows and columns of ``docs``, the size of each set and the
@@ -253,13 +263,14 @@ def join_similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, b
     shingle; null, empty and blank texts have none and link with nothing.  Rows
     with a null id make no links; they only take the component of an equal set.
 
-    All links count, whatever the size of a group.  Sets are told apart by 64-bit
+    All links count, whatever the size of a group.  Ids of documents to compare
+    are broadcast if there are at most ``broadcast_ids``, else shuffled.  Sets are told apart by 64-bit
     hashes.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     shape = StructType([StructField("row", StructType([StructField("doc_id", LongType()), StructField("tag", IntegerType())])), StructField("key", LongType()), StructField("size", LongType())])
     named = stored(texts.select(F.struct("doc_id", "tag").alias("row"), "text").mapInArrow(_name_sets(width), shape).select("row.*", "key", "size"), "named-sets")
-    links = stored(_links(texts.where("doc_id is not null"), named.where("key is not null and doc_id is not null"), width, percent, block_rows), "set-links")
+    links = stored(_links(texts.where("doc_id is not null"), named.where("key is not null and doc_id is not null"), width, percent, block_rows, broadcast_ids), "set-links")
     labels = named.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")).join(components(links).withColumnRenamed("node", "key"), "key", "left")
     labels = stored(labels.withColumn("label", F.coalesce("label", "key")), "set-labels")
     smallest = stored(labels.groupBy("label").agg(F.min("first").alias("component")), "components")

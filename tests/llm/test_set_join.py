@@ -43,10 +43,10 @@ def made_up_rows(n, seed):
 
 
 def test_same_as_all_pairs(spark):
-    for n, block_rows in ((160, 512), (260, 8)):
+    for n, block_rows, most in ((160, 512, 1000), (260, 8, 0)):
         rows = made_up_rows(n, n)
         docs = spark.createDataFrame([(i, t, 1, "x", 2) for i, t in rows], "doc_id long, text string, key int, row string, size int").repartition(4)
-        got = join_similar_documents(docs, block_rows=block_rows)
+        got = join_similar_documents(docs, block_rows=block_rows, broadcast_ids=most)
         assert got.columns == ["doc_id", "text", "key", "row", "size", "n_shingles", "component_id"]
         assert sorted(((r.doc_id, r.text, r.n_shingles, r.component_id) for r in got.collect()), key=str) == brute(rows)
 
