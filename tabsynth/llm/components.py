@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (columns ``a`` and ``b``) with the smallest node it is connected to.
 
     Returns ``node`` and ``label``.  Each pass takes the smallest label among a
-    node's neighbours and then follows labels twice, so a chain shortens by more
-    than half; passes go on until no label changes.  Nodes with very many links
+    node's neighbours and then follows that label once, so a chain shortens by
+    half; passes go on until no label changes.  Nodes with very many links
     are pre-aggregated and joined as stored tables, which Spark can split.
     """
     both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
@@ -24,6 +24,5 @@ def components(links: DataFrame) -> DataFrame:
         if lower.where("label != most").isEmpty():
             return lower.select("node", "label")
         labels = lower.select("node", "label")
-        for _ in range(2):
-            onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            labels = stored(labels.join(onward, "label").select("node", F.col("next").alias("label")), "labels")
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = stored(labels.join(onward, "label").select("node", F.col("next").alias("label")), "labels")

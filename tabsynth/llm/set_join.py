@@ -65,7 +65,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     a good one gives few candidates.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = 1 << min(24, max(16, math.ceil(math.log2(size / 400 + 1))))
+    slots = 1 << min(24, max(16, math.ceil(math.log2(size / 100 + 1))))
     counted = docs.select("text").mapInArrow(_count(width, slots), "part int, counts binary")
     summed = counted.groupBy("part").applyInArrow(_add_up, "part int, counts binary")
     out = np.zeros(slots, dtype=np.uint16)
@@ -192,13 +192,14 @@ def _links(docs: DataFrame, named: DataFrame, width: int, percent: int, block_ro
     centres = stored(rare.groupBy("shingle").agg(F.min("key").alias("centre"), F.max("key").alias("last")).where("centre != last").select("shingle", "centre"), "shared-shingles")
     rare = stored(stored(rare.join(centres, "shingle"), "rare-shingles").distinct(), "rare-shingles")
 
-    # Each set joins the centre with which it shares most, if that is enough for a link.
-    # All that two sets share up to their last common rare shingle is counted, so the rest is what may follow in both.
+    # Each set joins the centre with which it shares most, if that is a third of what links would need:
+    # sets that are alike then meet in one group, whether the centre itself links with them or not.
     middle = rare.where("key = centre").select("shingle", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
-    shared = rare.where("key != centre").join(middle, "shingle").groupBy("key", "size", "centre", "centre_size")
-    shared = shared.agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.max("centre_place").alias("centre_last"))
+    shared = rare.where("key != centre").join(middle, "shingle").groupBy("key", "size", "centre", "centre_size").agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.max("centre_place").alias("centre_last"))
+    # All that two sets share up to their last common rare shingle is counted; the rest is what may follow in both.
     rest = F.least(F.col("size") - F.col("last"), F.col("centre_size") - F.col("centre_last")) - 1
-    likely = shared.where(F.col("n") + rest >= _overlap(F.col("size"), F.col("centre_size"), percent))
+    alike = F.col("n") >= F.greatest(F.lit(3), _needed(F.col("size"), F.col("size"), percent) / 3)
+    likely = shared.where(alike | (F.col("n") + rest >= _overlap(F.col("size"), F.col("centre_size"), percent)))
     joined = likely.groupBy("key").agg(F.max(F.struct("n", "centre")).alias("best")).select("key", F.col("best.centre").alias("group"))
     sizes = rare.select("key", "size").distinct()
     placed = stored(sizes.join(joined, "key", "left").withColumn("group", F.coalesce("group", "key")), "groups")
@@ -237,20 +238,22 @@ def _links(docs: DataFrame, named: DataFrame, width: int, percent: int, block_ro
     asking = lambda x: x.select("group", F.col("block").alias("asking_block"), *[F.col(c).alias(f"asking_{c}") for c in ("keys", "sizes", "shingles")])
     compare = lambda pairs: pairs.mapInArrow(_compare(percent), "a long, b long")
 
-    # Within a group: each block with itself and with the centre; what the centre doesn't reach asks all blocks.
+    # Within a group: each block with itself and, if there are more, with the centre.
     own = asking(held).withColumnRenamed("asking_block", "block")
-    inner = compare(held.join(own, ["group", "block"]))
+    found = compare(held.join(own, ["group", "block"]))
     large = groups.where(F.col("members") > block_rows)
-    centre = asking(packed(large.select(F.col("group").alias("key"), "group", F.lit(0).cast("long").alias("block")), "centres"))
-    found = stored(inner.union(compare(held.join(centre, "group"))), "inner-links")
-    reached = components(found)
-    split = placed.join(large.select("group"), "group", "left_semi").select("key", "group")
-    label = lambda name: reached.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
-    apart = split.join(label("key"), "key", "left").join(label("group"), "group", "left").where(~F.coalesce(F.col("key_label") == F.col("group_label"), F.lit(False))).select("key", "group")
-
-    questions = stored(asks.union(apart), "all-questions")
-    per_group = questions.groupBy("group").agg(F.count(F.lit(1)).alias("asking"))
-    asked = asking(packed(questions.join(stored(per_group, "question-counts"), "group").select("key", "group", block(F.col("asking")).alias("block")), "question-blocks"))
+    if not large.isEmpty():
+        centre = asking(packed(large.select(F.col("group").alias("key"), "group", F.lit(0).cast("long").alias("block")), "centres"))
+        found = stored(found.union(compare(held.join(centre, "group"))), "inner-links")
+        # What the centre doesn't reach asks all blocks of the group.
+        label = lambda name: reached.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+        reached = components(found)
+        split = placed.join(large.select("group"), "group", "left_semi").select("key", "group")
+        apart = split.join(label("key"), "key", "left").join(label("group"), "group", "left").where(~F.coalesce(F.col("key_label") == F.col("group_label"), F.lit(False)))
+        asks = stored(asks.union(apart.select("key", "group")), "all-questions")
+
+    per_group = asks.groupBy("group").agg(F.count(F.lit(1)).alias("asking"))
+    asked = asking(packed(asks.join(per_group, "group").select("key", "group", block(F.col("asking")).alias("block")), "question-blocks"))
     return found.union(compare(held.join(asked, "group")))
 
 
