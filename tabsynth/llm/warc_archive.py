@@ -41,10 +41,10 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "2024-01-01T
     owners = facts.groupBy("address").agg(F.max("page_id").alias("owner"))
 
     # Ids and digests alone are grouped; then the payloads of the chosen rows are fetched by id.
-    chosen = owners.select(F.col("owner").alias("page_id"), "address")
-    addressed = rows.select("page_id", F.sha2("payload", 256).alias("address"), "payload")
-    same = addressed.page_id.eqNullSafe(chosen.page_id) & (addressed.address == chosen.address)
-    held = addressed.join(chosen, same, "left_semi").dropDuplicates(["page_id", "address"])
+    key = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("key")
+    chosen = owners.select(F.col("owner").alias("page_id"), "address").select(key, "address")
+    addressed = rows.select(key, F.sha2("payload", 256).alias("address"), "payload")
+    held = addressed.join(chosen, ["key", "address"], "left_semi").dropDuplicates(["key", "address"])
     held.select("address", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
     refers = (F.col("size") >= revisit_from) & (F.col("page_id") < F.col("owner"))
