@@ -423,7 +423,7 @@ def quality_report(
         if mx == mn:
             return F.when(x.isNotNull(), F.lit("0"))
         b = F.floor((x - F.lit(mn)) * F.lit(float(bins)) / F.lit(mx - mn)).cast("int")
-        return F.least(F.lit(bins - 1), F.greatest(F.lit(0), b)).cast("string")
+        return F.when(x.isNotNull(), F.least(F.lit(bins - 1), F.greatest(F.lit(0), b)).cast("string"))
 
     cols_all = doubles + categoricals
     mixed_pairs = [
