@@ -19,14 +19,14 @@ from tabsynth.llm.packing import pack_documents
 from tabsynth.llm.set_join import join_similar_documents
 from tabsynth.llm.stored import stored
 
-#: A text whose most probable language has a smaller mean probability is in none of them.
-LEAST_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or in no language of the labels; fill in missing labels."""
+    """Drop texts without letters and fill in missing labels.
+
+    A low score alone drops nothing: short texts in a known language have one, too.
+    """
     told = identify_languages(docs, fit_language_model(docs), lang_name="_language", score_name="_score")
-    kept = told.where((F.col("_language") != UNDETERMINED) & (F.col("_score") >= LEAST_SCORE))
+    kept = told.where(F.col("_language") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
 
 
