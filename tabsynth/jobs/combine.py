@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabsynth import spec
 from tabsynth.jobs.fidelity import _weights, ensemble_rows
 from tabsynth.operators import ensemble
+from tabsynth.session import scratch_path
 from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
 from tabsynth.sources.tables import read_table
 
@@ -69,13 +70,14 @@ def ensemble_combine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def augment(spark: SparkSession, root: str) -> DataFrame:
-    """Clean brands and combined synthetic rows in one table tagged by source."""
+    """Clean brands and combined synthetic rows in one table tagged by source, written to the work folder."""
     real = load_clean_brands(spark, root)
     synth = ensemble_rows(spark, root)
     cols = ["brand_id", "sample_id", "source", "company_name", "industry_name", "revenues", "customer_loyalty_index", "deforestation_risk"]
-    return ensemble.augment(real, synth, cols).select(
-        F.col("brand_id").cast("long"), F.col("sample_id").cast("long"), *cols[2:]
-    )
+    both = ensemble.augment(real, synth, cols).select(F.col("brand_id").cast("long"), F.col("sample_id").cast("long"), *cols[2:])
+    path = scratch_path(spark, "augmented-table")
+    both.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def augmentation_summary(spark: SparkSession, root: str) -> DataFrame:

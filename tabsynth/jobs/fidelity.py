@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsynth import spec
 from tabsynth.operators import ensemble, fidelity
+from tabsynth.session import scratch_path
 from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
 from tabsynth.sources.tables import read_table
 
@@ -227,9 +230,17 @@ def evaluate_report(real: DataFrame, samples: DataFrame) -> tuple[DataFrame, Dat
 
 
 def evaluate_synthetic(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluation report rows per member."""
-    real, samples = _inputs(spark, root)
-    return evaluate_report(real, samples)[1]
+    """Write the KS table and the evaluation report to the work folder and return the report rows."""
+    paths = run_evaluate_synthetic(spark, root, scratch_path(spark, "evaluation"))
+    return spark.read.parquet(paths["report"])
+
+
+def run_evaluate_synthetic(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the KS result of each feature and the report rows ``(member, metric, value)``."""
+    paths = {"ks": os.path.join(out_dir, "ks_by_feature"), "report": os.path.join(out_dir, "report")}
+    for table, path in zip(evaluate_report(*_inputs(spark, root)), paths.values()):
+        table.write.mode("overwrite").parquet(path)
+    return paths
 
 
 def side_by_side(spark: SparkSession, root: str, companies=("Quellmar Holdings", "Osterlyn Foods"), k: int = 5) -> DataFrame:

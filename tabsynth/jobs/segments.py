@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsynth import spec
 from tabsynth.operators import clustering, prepare, segments
+from tabsynth.session import scratch_path
 from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.csv_files import read_csv, write_csv
 from tabsynth.sources.tables import read_table
 
 CLEAN = f"WITH clean AS ({CLEAN_BRANDS_SQL})"
@@ -216,3 +219,22 @@ SELECT k.run_name, CASE WHEN k.k >= 2 THEN (SELECT avg(w) FROM pr WHERE pr.run_n
 
 
 DAVIES_BOULDIN_SQL = _davies_bouldin_sql()
+
+
+EXPORT_SCHEMA = (
+    "brand_id bigint, brand_name string, company_name string, industry_name string, run_name string, cluster int, segment_label string, "
+    "scope12_total double, revenues double, country_of_origin string, electric_vehicles_percent int"
+)
+
+
+def segment_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every clean brand with its segment and main figures as CSV for spreadsheets, and read it back.
+
+    Brands without a segment are kept, with null in the segment's columns.
+    """
+    out_dir = out_dir or scratch_path(spark, "segment-export")
+    schema = StructType.fromDDL(EXPORT_SCHEMA)
+    label = F.when(F.col("cluster") == -1, "NOISE").otherwise(F.format_string("CL-%02d", F.col("cluster") + 1))
+    runs = read_table(spark, root, "brand_segments").distinct().withColumn("segment_label", label)
+    write_csv(load_clean_brands(spark, root).join(runs, spec.ID_COL, "left").select(schema.names), out_dir)
+    return read_csv(spark, out_dir, schema)

@@ -6,13 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsynth.session import scratch_path
 from tabsynth.sources.brand_export import clean_brands, quarantined_rows
-from tabsynth.sources.tables import read_table
+from tabsynth.sources.tables import BRAND_PROFILES_SCHEMA, read_table
 
 
 def brand_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean brands: one row per consistent brand_id with a company."""
-    return clean_brands(read_table(spark, root, "brand_profiles"))
+    """Write the clean and the quarantined brands to the work folder; return the clean ones: one row per consistent brand_id with a company."""
+    paths = run_brand_ingest(spark, root, scratch_path(spark, "brand-ingest"))
+    return spark.read.schema(BRAND_PROFILES_SCHEMA).parquet(paths["clean"])
 
 
 def run_brand_ingest(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabsynth import spec
 from tabsynth.operators import prepare
+from tabsynth.session import scratch_path
 from tabsynth.sources.brand_export import load_clean_brands
 
 CODED_COLS = [spec.GROUP_COL] + spec.CATEGORICAL_COLS
@@ -39,23 +39,23 @@ def build(clean: DataFrame, test_size: float = 0.2, seed: int = 42) -> tuple[Dat
 
 
 def prepare_training_table(spark: SparkSession, root: str) -> DataFrame:
-    table, _ = build(load_clean_brands(spark, root))
-    return table.select(
+    """Write the training tables to the work folder and return the rows of both, told apart by ``split``."""
+    paths = run_prepare_training_table(spark, root, scratch_path(spark, "training-table"))
+    return spark.read.parquet(paths["rows"]).select(
         spec.ID_COL, "split", "company_code", *[f"{c}_code" for c in spec.CATEGORICAL_COLS], *spec.DOUBLE_COLS
     )
 
 
 def run_prepare_training_table(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the code dictionary and the train and validation tables."""
+    """Write the code dictionary and, in one pass, the train and validation tables."""
     table, dictionary = build(load_clean_brands(spark, root))
+    rows = os.path.join(out_dir, "rows")
     paths = {
         "dictionary": os.path.join(out_dir, "code_dictionary"),
-        "train": os.path.join(out_dir, "train"),
-        "validation": os.path.join(out_dir, "validation"),
+        "rows": rows,
+        "train": os.path.join(rows, "split=train"),
+        "validation": os.path.join(rows, "split=validation"),
     }
     dictionary.write.mode("overwrite").parquet(paths["dictionary"])
-    table = table.persist()
-    table.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(paths["train"])
-    table.where(F.col("split") == "validation").drop("split").write.mode("overwrite").parquet(paths["validation"])
-    table.unpersist()
+    table.write.mode("overwrite").partitionBy("split").parquet(rows)
     return paths

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsynth import spec
-
+from tabsynth.sources.files import listing
 from tabsynth.sources.tables import BRAND_PROFILES_SCHEMA as BRAND_SCHEMA
+from tabsynth.sources.tables import read_table, table_path
 
 REASON_CONFLICT = "conflicting id"
 REASON_NULL_GROUP = "null company"
@@ -69,38 +70,18 @@ def quarantined_rows(raw: DataFrame, id_col: str = spec.ID_COL, group_col: str =
 _MATERIALIZED: dict[tuple, str] = {}
 
 
-def _source_fingerprint(path: str) -> tuple:
-    """Identify an input by its files' names, sizes and modification times."""
-    import os
-
-    entries = []
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            st = os.stat(os.path.join(path, name))
-            entries.append((name, st.st_size, int(st.st_mtime)))
-    elif os.path.exists(path):
-        st = os.stat(path)
-        entries.append((os.path.basename(path), st.st_size, int(st.st_mtime)))
-    return tuple(entries)
-
-
 def load_clean_brands(spark, root: str) -> DataFrame:
     """The clean brands of ``root``, validated once and read back as a table.
 
     Downstream jobs use the clean table many times; validating once and
     writing it to the session's shared work folder keeps their plans short
-    and reads the raw export only once per input version.  Inputs that are
-    not plain local paths are validated in place.
+    and reads the raw export only once per input version, told apart by the
+    names, sizes and modification times of its files.
     """
-    import os
-
     from tabsynth.session import scratch_path
-    from tabsynth.sources.tables import read_table, table_path
 
     src = table_path(root, "brand_profiles")
-    if not os.path.exists(src):
-        return clean_brands(read_table(spark, root, "brand_profiles"))
-    key = (spark.sparkContext.applicationId, os.path.abspath(src), _source_fingerprint(src))
+    key = (spark.sparkContext.applicationId, src, tuple(listing(spark, src)))
     path = _MATERIALIZED.get(key)
     if path is None:
         path = scratch_path(spark, "clean_brands")

@@ -21,22 +21,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsynth.operators.trials import current_records, merge_current
+from tabsynth.sources.files import listing
 from tabsynth.sources.tables import TUNING_TRIALS_SCHEMA
 
-DONE = "_DONE"
+#: Spark leaves this file in a folder once all its rows are written.
+DONE = "_SUCCESS"
 
 
-def _versions(table_dir: str) -> list[str]:
-    if not os.path.isdir(table_dir):
-        return []
-    return sorted(
-        d for d in os.listdir(table_dir) if d.startswith("v") and os.path.exists(os.path.join(table_dir, d, DONE))
-    )
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return any(name == DONE for name, _, _ in listing(spark, folder))
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return [name for name, _, _ in listing(spark, table_dir) if name.startswith("v") and _complete(spark, os.path.join(table_dir, name))]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed version of the trial table, or None before the first batch."""
-    versions = _versions(table_dir)
+    versions = _versions(spark, table_dir)
     if not versions:
         return None
     return spark.read.parquet(os.path.join(table_dir, versions[-1]))
@@ -46,13 +48,12 @@ def _upsert(table_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = os.path.join(table_dir, f"v{batch_id:010d}")
-        if os.path.exists(os.path.join(target, DONE)):
+        if _complete(spark, target):
             return
         fresh = current_records(batch)
         previous = read_current(spark, table_dir)
         merged = fresh if previous is None else merge_current(previous, fresh)
         merged.write.mode("overwrite").parquet(target)
-        open(os.path.join(target, DONE), "w").close()
 
     return run
 

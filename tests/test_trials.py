@@ -44,7 +44,7 @@ def _expected(root):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_trial_log_stream_keeps_current_record(spark, request, which):
     root = request.getfixturevalue(which)
-    work = tempfile.mkdtemp(prefix="trial-log-")
+    work = "file://" + tempfile.mkdtemp(prefix="trial-log-")
     table, ckpt = os.path.join(work, "t"), os.path.join(work, "c")
     got = ingest_trial_log(spark, root, table, ckpt).collect()
     want = _expected(root)
@@ -54,7 +54,7 @@ def test_trial_log_stream_keeps_current_record(spark, request, which):
         assert (r["study"], r["trial"], r["state"], r["error"]) == (w[0], w[1], w[2], w[4])
         assert json.loads(r["params_json"]) == w[5]
         assert list(json.loads(r["params_json"])) == sorted(w[5])
-    before = _versions(table)
+    before = _versions(spark, table)
     again = ingest_trial_log(spark, root, table, ckpt)
-    assert _versions(table) == before
+    assert _versions(spark, table) == before
     assert again.count() == len(want)
