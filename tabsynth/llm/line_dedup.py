@@ -1,9 +1,11 @@
 """Removal of runs of lines that were already seen elsewhere in the corpus.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut,
-so the cuts depend on nearby lines only: text inserted before a passage moves no
-cut inside it.  Of all chunks of several lines with equal bytes, the first by
-document id and position stays.
+A rolling hash runs over every two neighbouring lines.  Two lines whose hash
+occurs earlier are compared with that place byte by byte and go if they are equal;
+overlapping pairs add up to runs of any length, wherever they stand in a text.
+
+Only hashes travel for all lines.  Bytes are fetched for pairs that occur more
+than once, from the first place that holds them.
 """
 
 from __future__ import annotations
@@ -15,95 +17,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from xxhash import xxh3_64_intdigest
 
 from tabsynth.llm.stored import stored
-from tabsynth.llm.word_arrays import line_arrays, slices, text_buffers, window_hashes
-
-_WINDOW = 2
-
-
-def line_chunks(column: pa.Array, mean_lines: int) -> tuple[bytes, list[list[tuple[int, int, int, int]]]]:
-    """The bytes of a text column and, for each row, its chunks as (begin, end, next, lines).
-
-    ``begin:end`` are the chunk's lines; ``next`` is where the following chunk
-    begins, after any empty lines.
-    """
-    lines = line_arrays(column)
-    rolling = window_hashes(lines.hashes, _WINDOW)
-    cuts = np.zeros(len(lines.hashes) + 1, dtype=bool)
-    cuts[_WINDOW : _WINDOW + len(rolling)] = rolling % np.uint64(mean_lines) == 0
-    starts, ends, out = lines.starts.tolist(), lines.ends.tolist(), []
-    for low, high in zip(lines.first[:-1].tolist(), lines.first[1:].tolist()):
-        inner = np.flatnonzero(cuts[low + _WINDOW : high]) + low + _WINDOW
-        edges = [low, *inner.tolist(), high] if high > low else []
-        out.append([(starts[a], ends[b - 1], starts[b] if b < high else ends[b - 1], b - a) for a, b in zip(edges[:-1], edges[1:])])
-    return lines.data.tobytes(), out
-
-
-def _find(mean_lines: int, with_text: bool):
-    kinds = [("hash", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("place", pa.int32()), *([("chunk", pa.binary())] if with_text else [])]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            raw, rows = line_chunks(batch.column("text"), mean_lines)
-            out: dict[str, list] = {name: [] for name, _ in kinds}
-            for doc_id, tag, chunks in zip(batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist(), rows):
-                for place, (begin, end, _, lines) in enumerate(chunks):
-                    if lines > 1:
-                        chunk = raw[begin:end]
-                        for name, value in zip(out, (xxh3_64_intdigest(chunk) - 2**63, doc_id, tag, place, chunk)):
-                            out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, pa.schema(kinds))
-
-    return run
-
-
-def _remove(mean_lines: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            raw, rows = line_chunks(batch.column("text"), mean_lines)
-            _, offsets = text_buffers(batch.column("text"))
-            texts, removed = batch.column("text").to_pylist(), []
-            for r, (chunks, marks) in enumerate(zip(rows, batch.column("marks").to_pylist())):
-                seen = {m["place"]: m["chunk"] for m in marks or ()}
-                gone = [c for place, c in enumerate(chunks) if seen.get(place) == raw[c[0] : c[1]]]
-                removed.append(sum(c[3] for c in gone))
-                if gone:
-                    begin, end, kept = int(offsets[r]), int(offsets[r + 1]), []
-                    for c in gone:
-                        kept.append(raw[begin : c[0]])
-                        begin = c[2]
-                    texts[r] = b"".join([*kept, raw[begin:end]]).decode()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], names=["row", "text", "removed"])
-
-    return run
-
-
-def remove_repeated_lines(docs: DataFrame, mean_lines: int = 4, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
-    """Remove chunks of two or more lines whose bytes occur earlier in the corpus.
+from tabsynth.llm.word_arrays import line_arrays, mixed, slices, text_buffers, window_hashes
+
+_PAIR = 2
+
+
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every two neighbouring lines of a text, with the empty lines between them."""
+    for batch in slices(batches, "text"):
+        lines = line_arrays(batch.column("text"))
+        follows = np.ones(len(lines.hashes), dtype=bool)
+        follows[lines.first[1:][np.diff(lines.first) > 0] - 1] = False
+        at = np.flatnonzero(follows)
+        gaps = (lines.starts[at + 1] - lines.ends[at]).astype(np.uint64)
+        hashes = mixed(window_hashes(lines.hashes, _PAIR)[at] + gaps)
+        row = np.searchsorted(lines.first, at, side="right") - 1
+        place = (at - lines.first[row]).astype(np.int32)
+        columns = [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(row)), batch.column("tag").take(pa.array(row)), pa.array(place)]
+        yield pa.RecordBatch.from_arrays(columns, names=["hash", "doc_id", "tag", "place"])
+
+
+def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted pairs of lines of each text."""
+    for batch in slices(batches, "text"):
+        lines = line_arrays(batch.column("text"))
+        raw, hashes, pairs = lines.data.tobytes(), [], []
+        for low, wanted in zip(lines.first.tolist(), batch.column("wanted").to_pylist()):
+            for w in wanted:
+                at = low + w["place"]
+                hashes.append(w["hash"])
+                pairs.append(raw[lines.starts[at] : lines.ends[at + 1]])
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(pairs, pa.binary())], names=["hash", "pair"])
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        lines = line_arrays(batch.column("text"))
+        _, offsets = text_buffers(batch.column("text"))
+        raw, starts, ends = lines.data.tobytes(), lines.starts, lines.ends
+        texts, removed = batch.column("text").to_pylist(), [0] * batch.num_rows
+        for r, marks in enumerate(batch.column("marks").to_pylist()):
+            low, high = int(lines.first[r]), int(lines.first[r + 1])
+            gone = np.zeros(high - low + 2, dtype=np.int8)
+            for m in marks or ():
+                at = low + m["place"]
+                if raw[starts[at] : ends[at + 1]] == m["pair"]:
+                    gone[m["place"] + 1 + m["overlaps"] : m["place"] + 1 + _PAIR] = 1
+            removed[r] = int(gone.sum())
+            if removed[r]:
+                edges = (np.flatnonzero(np.diff(gone)) + low).tolist()
+                begin, kept = int(offsets[r]), []
+                for a, b in zip(edges[::2], edges[1::2]):
+                    kept.append(raw[begin : starts[a]])
+                    begin = int(starts[b] if b < high else ends[b - 1])
+                texts[r] = b"".join([*kept, raw[begin : int(offsets[r + 1])]]).decode()
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], names=["row", "text", "removed"])
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
+    """Remove every run of two or more lines whose neighbouring lines occur together earlier in the corpus.
 
     Returns the rows and columns of ``docs`` with the remaining text, and the
     number of removed lines as ``count_col`` if that is given.  Earlier means: in
-    a document with a smaller id, or further up in the same one.  Chunks have
-    ``mean_lines`` lines on average.  Null texts stay null, empty ones empty; a
-    text that is nothing but repeated chunks becomes empty.  Rows with a null id
-    stay whole and remove nothing elsewhere.  Equal rows count as one document,
-    so they lose the same lines.
+    a document with a smaller id, or further up in the same one.  Lines are
+    compared as they were before any removal, byte by byte and with the empty
+    lines between them; the first place of a line always stays.  Null texts stay
+    null, empty ones empty; a text that is nothing but repeated lines becomes
+    empty.  Rows with a null id stay whole and remove nothing elsewhere.  Equal
+    rows count as one document, so they lose the same lines.
     """
     facts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     known = facts.where("doc_id is not null")
-    shape = "hash long, doc_id long, tag int, place int"
-    first = F.min(F.struct("doc_id", "tag", "place", "chunk"))
-    chunks = known.mapInArrow(_find(mean_lines, True), shape + ", chunk binary")
-    owners = stored(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).where("n > 1").select("hash", "first"), "repeated-lines")
+    places = known.mapInArrow(_find, "hash long, doc_id long, tag int, place int")
+    first = F.min(F.struct("doc_id", "tag", "place"))
+    owners = stored(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).where("n > 1").select("hash", "first"), "repeated-lines")
+
+    wanted = owners.groupBy("first.doc_id", "first.tag").agg(F.collect_list(F.struct("hash", "first.place")).alias("wanted"))
+    quoted = known.join(wanted, ["doc_id", "tag"]).select("text", "wanted").mapInArrow(_quote, "hash long, pair binary")
+    owners = stored(owners.join(quoted.groupBy("hash").agg(F.any_value("pair").alias("pair")), "hash"), "repeated-lines")
 
-    places = known.mapInArrow(_find(mean_lines, False), shape)
     later = places.join(owners, "hash").where(F.struct("doc_id", "tag", "place") != F.struct("first.doc_id", "first.tag", "first.place"))
-    marks = later.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("place", "first.chunk")).alias("marks"))
+    # Of three equal lines in a row, the first two stay as the first pair.
+    overlaps = (F.struct("doc_id", "tag", F.col("place") - 1) == F.struct("first.doc_id", "first.tag", "first.place")).cast("int")
+    marks = later.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("place", "pair", overlaps.alias("overlaps"))).alias("marks"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     kept = rows.join(marks, ["doc_id", "tag"], "left").select("row", "text", "marks")
-    kept = kept.mapInArrow(_remove(mean_lines), StructType([StructField("row", docs.schema), StructField("text", StringType()), StructField("removed", LongType())]))
+    kept = kept.mapInArrow(_remove, StructType([StructField("row", docs.schema), StructField("text", StringType()), StructField("removed", LongType())]))
     columns = [F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns]
     return kept.select(*columns, *([F.col("removed").alias(count_col)] if count_col else []))
