@@ -1,9 +1,11 @@
 """Near-duplicate groups of embedding vectors.
 
-Spherical k-means deals the vectors to cells; cosines are computed in blocks
-within each cell, and one vector of each connected group is kept.  A vector also
-visits the other cells whose centre is nearly as close as its own, so that pairs
-on a border meet.
+Spherical k-means deals the vectors to cells, which are cut into blocks of alike
+vectors.  Every block meets every other; by the triangle inequality of angles,
+only vectors that can have a partner in the other block are compared with it.  So
+no pair is lost, at a cost that grows with the square of the distinct vectors
+where they lie too widely for this to spare work.  One vector of each connected
+group is kept.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from tabsynth.llm.components import components
 from tabsynth.llm.stored import stored
 
-_VISITS = 4
-_BLOCK = "cell int, block int, keys binary, copies binary, cells binary, vectors binary"
+_BLOCK = "place long, keys binary, copies binary, vectors binary"
+_SLACK = 1e-4  # more than single precision loses in a cosine
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -41,52 +43,56 @@ def fit_centres(sample: np.ndarray, k: int, rounds: int = 10, seed: int = 7) ->
     return centres
 
 
-def _deal(centres: np.ndarray, margin: float):
-    """Cells that a vector belongs to: its best, and others within ``margin`` of it."""
+def _deal(centres: np.ndarray):
+    """Add the cell whose centre is closest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = _unit(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64))
-            scores = vectors @ centres.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :_VISITS].astype(np.int32)
-            near = np.take_along_axis(scores, best, 1)
-            visited = near >= near[:, :1] - margin
-            cells = [row[keep].tolist() for row, keep in zip(best, visited)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("copies"), batch.column("vector"), pa.array(cells, pa.list_(pa.int32()))], names=["key", "copies", "vector", "cells"])
+            if batch.num_rows:
+                vectors = _unit(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64))
+                cells = (vectors @ centres.T).argmax(1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], names=[*batch.schema.names, "cell"])
 
     return run
 
 
 def _gather(table: pa.Table) -> pa.Table:
     """One row with all vectors of a block."""
-    cells = np.full((table.num_rows, _VISITS), -1, dtype=np.int32)
-    for r, own in enumerate(table.column("cells").to_pylist()):
-        cells[r, : len(own)] = own
     vectors = _unit(np.stack(table.column("vector").to_numpy()).astype(np.float64))
-    columns = [table.column("key").to_numpy(), table.column("copies").to_numpy(), cells, vectors]
-    head = {"cell": table.column("cell")[:1], "block": table.column("block")[:1]}
-    return pa.table(head | {name: pa.array([np.ascontiguousarray(x).tobytes()]) for name, x in zip(("keys", "copies", "cells", "vectors"), columns)})
+    columns = {"keys": table.column("key").to_numpy(), "copies": table.column("copies").to_numpy(), "vectors": vectors}
+    return pa.table({"place": table.column("place")[:1]} | {name: pa.array([np.ascontiguousarray(x).tobytes()]) for name, x in columns.items()})
+
+
+def _in_reach(rows: np.ndarray, others: np.ndarray, angle: float) -> np.ndarray:
+    """Places of ``rows`` that can lie within ``angle`` of one of ``others``: no further from their middle than the furthest of them and ``angle``."""
+    middle = others.sum(0)
+    middle /= max(np.linalg.norm(middle), 1e-9)
+    radius = math.acos(np.clip((others @ middle).min(), -1, 1))
+    return np.flatnonzero(rows @ middle >= math.cos(min(radius + angle, math.pi)) - _SLACK)
+
+
+def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of all pairs of unit vectors with a cosine of at least ``threshold``."""
+    angle = math.acos(np.clip(threshold, -1, 1))
+    left = _in_reach(a, b, angle)
+    right = _in_reach(b, a, angle)
+    i, j = np.nonzero(a[left].astype(np.float32) @ b[right].astype(np.float32).T >= np.float32(threshold - _SLACK))
+    i, j = left[i], right[j]
+    exact = np.concatenate([np.einsum("nd,nd->n", a[i[k : k + 65536]], b[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)]) >= threshold
+    return i[exact], j[exact]
 
 
 def _compare(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                keys, copies, cells, vectors = ([np.frombuffer(row[side + name], kind) for side in ("", "other_")] for name, kind in (("keys", np.int64), ("copies", np.int64), ("cells", np.int32), ("vectors", np.float64)))
-                a, b = (v.reshape(len(k), -1) for v, k in zip(vectors, keys))
-                i, j = np.nonzero(a @ b.T >= threshold)
-                if row["block"] == row["other_block"]:
+            for r in range(batch.num_rows):
+                row = {name: batch.column(name)[r] for name in batch.schema.names}
+                keys, copies, vectors = ([np.frombuffer(row[side + name].as_buffer(), kind) for side in ("", "other_")] for name, kind in (("keys", np.int64), ("copies", np.int64), ("vectors", np.float64)))
+                i, j = close_pairs(*(v.reshape(len(k), -1) for v, k in zip(vectors, keys)), threshold)
+                if row["place"] == row["other_place"]:
                     i, j = i[i < j], j[i < j]
-                # A pair that meets in several cells counts in the smallest of them.
-                ca, cb = (c.reshape(-1, _VISITS) for c in cells)
-                shared = np.full(len(i), np.iinfo(np.int32).max)
-                for u in range(_VISITS):
-                    for v in range(_VISITS):
-                        x, y = ca[i, u], cb[j, v]
-                        shared = np.where((x == y) & (x >= 0), np.minimum(shared, x), shared)
-                i, j = i[shared == row["cell"]], j[shared == row["cell"]]
+                if not len(i):
+                    continue
                 ends = np.concatenate([keys[0][i], keys[1][j]])
                 others = np.concatenate([keys[1][j], keys[0][i]])
                 weight = np.concatenate([copies[1][j], copies[0][i]])
@@ -106,7 +112,7 @@ def _compare(threshold: float):
     return run
 
 
-def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, margin: float = 0.15, fit_rows: int = 20_000, block_rows: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, fit_rows: int = 20_000, block_rows: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Group vectors whose cosine is at least ``threshold``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
@@ -115,9 +121,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, margin: floa
     link with nothing.  Equal vectors are compared once and counted as often as
     they occur.  Vectors of different lengths are compared within their length.
 
-    The centres are fitted on at most ``fit_rows`` vectors; every vector is then
-    dealt to cells and compared.  A pair is missed only if its vectors share none
-    of their up to four nearest cells within ``margin`` of the best.
+    All pairs are found.  The centres are fitted on at most ``fit_rows`` vectors;
+    they only decide which vectors share a block of about ``block_rows``.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     vector = F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0))
@@ -131,13 +136,16 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, margin: floa
         own = classes.where(F.col("width") == width).select("key", "copies", "vector")
         sample = own.orderBy(F.xxhash64("key")).limit(fit_rows).select("vector").toPandas()
         centres = fit_centres(_unit(np.array(sample.vector.tolist(), dtype=np.float64)), math.ceil(math.sqrt(n) / 4))
-        dealt = own.mapInArrow(_deal(centres, margin), "key long, copies long, vector array<double>, cells array<int>")
-        dealt = stored(dealt.select("key", "copies", "vector", "cells", F.explode("cells").alias("cell")), "cells")
+        dealt = stored(own.mapInArrow(_deal(centres), "key long, copies long, vector array<double>, cell int"), "cells")
         blocks = dealt.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-        placed = dealt.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").cast("int")).drop("blocks")
-        packed = stored(placed.groupBy("cell", "block").applyInArrow(_gather, _BLOCK), "blocks")
-        other = packed.select("cell", *[F.col(c).alias(f"other_{c}") for c in packed.columns if c != "cell"])
-        pairs = packed.join(other, "cell").where("block <= other_block").mapInArrow(_compare(threshold), "a long, links long, b long")
+        place = F.shiftleft(F.col("cell").cast("long"), 32) + F.pmod(F.xxhash64("key", F.lit(1)), "blocks")
+        placed = dealt.join(F.broadcast(blocks), "cell").select(place.alias("place"), "key", "copies", "vector")
+        packed = stored(placed.groupBy("place").applyInArrow(_gather, _BLOCK), "blocks")
+        other = packed.select(*[F.col(c).alias(f"other_{c}") for c in packed.columns])
+        # Of both orders of two blocks one is taken, in turn, so that all blocks have the same share of work.
+        even = F.xxhash64("place").bitwiseXOR(F.xxhash64("other_place")).bitwiseAND(F.lit(1)) == 0
+        once = F.when(F.col("place") == F.col("other_place"), True).otherwise((F.col("place") < F.col("other_place")) == even)
+        pairs = packed.crossJoin(other).where(once).mapInArrow(_compare(threshold), "a long, links long, b long")
         found = pairs if found is None else found.union(pairs)
     if found is None:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -42,7 +42,22 @@ def test_same_as_all_pairs(spark):
     want = sorted((i, sum(a == i for a, _ in links), label[i], label[i] == i) for i, *_ in rows)
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, key int, cell int").repartition(3)
     for block_rows in (1024, 16):
-        assert sorted(map(tuple, near_duplicate_vectors(docs, margin=2.0, block_rows=block_rows).collect())) == want
+        assert sorted(map(tuple, near_duplicate_vectors(docs, block_rows=block_rows).collect())) == want
+
+
+def test_finds_every_link_across_many_cells(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(rng.normal(size=(3000, 16)))
+    aside = rng.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    cosine = rng.uniform(0.901, 0.95, size=(3000, 1))
+    vectors = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    want = ((vectors @ vectors.T) >= 0.9).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    assert want.min() >= 1
+    assert got == dict(enumerate(want.tolist()))
 
 
 def test_finds_the_links_of_real_embeddings(spark, sf001):
@@ -52,7 +67,7 @@ def test_finds_the_links_of_real_embeddings(spark, sf001):
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     want = ((unit @ unit.T) >= 0.9).sum() - len(unit)
     got = near_duplicate_vectors(rows).agg({"n_links": "sum"}).first()[0]
-    assert 0.97 * want <= got <= want
+    assert got == want
 
 
 def test_empty_table(spark):
