@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsynth.llm.decontaminate import find_leaks
-from tabsynth.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from tabsynth.llm.language_id import UNDETERMINED, fit_language_model, holds_letter, identify_languages
 from tabsynth.llm.line_dedup import remove_repeated_lines
 from tabsynth.llm.packing import pack_documents
 from tabsynth.llm.set_join import join_similar_documents
@@ -24,10 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without letters and fill in missing labels.
 
     A low score alone drops nothing: short texts in a known language have one, too.
+    Where no document has a label, there is nothing to learn from and labels stay null.
     """
     told = identify_languages(docs, fit_language_model(docs), lang_name="_language", score_name="_score")
-    kept = told.where(F.col("_language") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
+    kept = told.where(holds_letter("text"))
+    return kept.withColumn("lang", F.coalesce("lang", F.nullif("_language", F.lit(UNDETERMINED)))).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

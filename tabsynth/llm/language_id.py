@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -171,6 +171,11 @@ def training_texts(docs: DataFrame, per_language: int, max_bytes: int, id_col: s
     return [r.part.encode() for r in rows], [r.lang for r in rows]
 
 
+def holds_letter(text_col: str) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(F.regexp_like(text_col, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: ByteTagger | None, text_col: str = "text", lang_name: str = "lang_pred", score_name: str = "score") -> DataFrame:
     """Add the most probable language of each whole text, and its probability.
 
@@ -189,7 +194,7 @@ def identify_languages(docs: DataFrame, model: ByteTagger | None, text_col: str
                     names[r] = model.languages[k]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(names, pa.string()), pa.array(best)], names=["row", "lang", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.coalesce(F.regexp_like(text_col, F.lit(r"\p{L}")), F.lit(False)).alias("has_letter"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), holds_letter(text_col).alias("has_letter"))
     told = rows.mapInArrow(predict, StructType([StructField("row", docs.schema), StructField("lang", StringType()), StructField("score", DoubleType())]))
     return told.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns], F.col("lang").alias(lang_name), F.col("score").alias(score_name))
 

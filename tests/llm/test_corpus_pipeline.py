@@ -33,3 +33,9 @@ def test_stages_on_made_up_documents(spark):
     assert set(left["benchmark leaks"]) == set(left["similar documents"]) - {102}
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == set(left["benchmark leaks"])
+
+
+def test_texts_stay_where_no_document_has_a_label(spark):
+    rows = [(1, "some words", None), (2, "12 34 !!", None), (3, None, None), (4, "слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == [rows[0], rows[3]]
