@@ -38,9 +38,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are alike to four fifths of their five-word shingles, keep that with the smallest id."""
+    """Of documents that are alike to four fifths of their five-word shingles, keep that with the smallest id.
+
+    Of rows with the same id and text, one stays.
+    """
     joined = join_similar_documents(docs, width=5, percent=80, size_name="_size", component_name="_component")
-    return joined.where(F.col("doc_id").eqNullSafe(F.col("_component"))).select(docs.columns)
+    kept = joined.where(F.col("doc_id").eqNullSafe(F.col("_component"))).select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

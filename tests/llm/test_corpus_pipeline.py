@@ -14,7 +14,7 @@ def test_stages_on_made_up_documents(spark):
     item = soup(english, 25)
     line = " ".join(f"w{i}" for i in range(80))
     docs += [(100, "12 34 !!", "en"), (101, None, None), (102, f"{soup(english, 40)} {item} {soup(english, 40)}", "en"), (103, docs[4][1], None), (104, f"{soup(english, 60)} {line}", None)]
-    docs += [(105, docs[-1][1] + " and", "en")]
+    docs += [(105, docs[-1][1] + " and", "en"), docs[6]]
     folder = scratch_path(spark, "made-up")
     rows = spark.createDataFrame([(i, t, lang, "src", len(t or "")) for i, t, lang in docs], "doc_id long, text string, lang string, source string, n_chars long")
     rows.write.parquet(f"{folder}/documents.parquet")
@@ -24,7 +24,9 @@ def test_stages_on_made_up_documents(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, folder)
         assert kept.columns == rows.columns
-        left[name] = {r.doc_id: r for r in kept.collect()}
+        found = kept.collect()
+        left[name] = {r.doc_id: r for r in found}
+        assert len(found) - len(left[name]) == (name in ("language", "repeated lines"))
     ids = {i for i, *_ in docs}
     assert set(left["language"]) == ids - {100, 101}
     assert left["language"][104].lang == "en"
