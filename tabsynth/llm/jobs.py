@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsynth.llm.decontaminate import find_leaks
 from tabsynth.llm.language_id import fit_language_model, identify_languages
+from tabsynth.llm.length_buckets import bucket_by_length
 from tabsynth.llm.license_scan import scan_licenses
 from tabsynth.llm.line_dedup import remove_repeated_lines
 from tabsynth.llm.packing import pack_documents
@@ -73,3 +74,8 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return join_similar_documents(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def length_bucketed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into sequences of 1 to 1024 tokens whose lengths are powers of two."""
+    return bucket_by_length(table(spark, folder, "documents")).drop("ids")
