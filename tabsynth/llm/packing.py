@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +40,8 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        added = (re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -79,14 +82,17 @@ class WordTokenizer:
         words = word_arrays(column, fold_case=True, cut_signs=True)
         if not len(words.starts):
             return [self.ids[:0]] * len(column)
-        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        hashes, raw = words.hashes, words.data.tobytes()
+        if special := [m.start() for m in self.added.finditer(raw)]:  # only these tokens depend on case
+            at = np.searchsorted(words.starts, special, side="right") - 1
+            hashes[at] = word_arrays(column, cut_signs=True).hashes[at]
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > _WORDS_KEPT:
             self._clear()
         new = np.ones(len(distinct), dtype=bool)
         if len(self.known):
             new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
         if new.any():
-            raw = words.data.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
             self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
         slot = self.slot[np.searchsorted(self.known, distinct)][which]

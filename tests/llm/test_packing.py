@@ -4,10 +4,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabsynth.llm.packing import best_two_fit, pack_documents
+from tabsynth.llm.packing import WordTokenizer, best_two_fit, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,15 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer):
     check_layout([(r.sequence_id, r.offset, r.length) for r in rows], 64)
 
 
+@pytest.mark.parametrize("texts", [["<|endoftext|>", "<|ENDOFTEXT|>"], ["a<|ENDOFTEXT|>b c", "A<|endoftext|>B c", "x <|EndOfText|>"]])
+def test_special_tokens_keep_their_case(tokenizer, texts):
+    ours = WordTokenizer(tokenizer.to_str())
+    for text in [*texts, *reversed(texts)]:
+        assert ours.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts, WordTokenizer(tokenizer.to_str()).encode(pa.array(texts))):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def check_layout(rows, capacity):
     held = defaultdict(list)
     for b, o, n in rows:
