@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabsynth.llm.license_texts import WORDINGS
 
 #: A line with one of these may belong to a licence statement.
-CUES = r"(?i)licen[cs]e|copyright|redistribut|public domain|free software|permission|warranty"
+CUES = r"(?i)licen[cs]e|copyright|redistribut|public\s+domain|free\s+software|permission|warranty"
 _CUES = re.compile(CUES.removeprefix("(?i)"), re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _RESULT = "doc_id long, license string, start long, length long, saved double, differences array<string>, statement string"
@@ -49,6 +49,7 @@ class Templates:
         settings = {"level": _LEVEL, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.plain = zstandard.ZstdCompressor(**settings)
         self.known = []
+        self.longest = max(len(_WORD.findall(text)) for texts in wordings.values() for text in texts)
         for name, texts in wordings.items():
             for text in texts:
                 words = [m[0].lower() for m in _WORD.finditer(text)]
@@ -77,12 +78,11 @@ def differences(template: list[str], words: list[str]) -> list[str]:
     return out
 
 
-def identify(block: str, templates: Templates, finalists: int, allowed: float) -> list[tuple[str, int, int, float, list[str]]]:
-    """Licences whose wording stands in ``block``: name, begin, end, share saved and differences.
+def _identify(tokens: list[tuple[str, int, int]], templates: Templates, finalists: int, allowed: float) -> list[tuple[str, int, int, float, list[str]]]:
+    """Licences whose wording stands in a window of words.
 
-    Words that a wording has used up are not used for another, so a block may name several licences.
+    Words that a wording has used up are not used for another, so a window may name several licences.
     """
-    tokens = [(m[0].lower(), *m.span()) for m in _WORD.finditer(block)]
     found = []
     while tokens:
         words = [t[0] for t in tokens]
@@ -101,6 +101,26 @@ def identify(block: str, templates: Templates, finalists: int, allowed: float) -
     return found
 
 
+def identify(block: str, templates: Templates, finalists: int, allowed: float) -> list[tuple[str, int, int, float, list[str]]]:
+    """Licences whose wording stands in ``block``: name, begin, end, share saved and differences.
+
+    A long block is read in windows of four times the longest wording, each half
+    over the one before, so that a statement fills a good part of some window whole.
+    """
+    tokens = [(m[0].lower(), *m.span()) for m in _WORD.finditer(block)]
+    step, done = 2 * templates.longest, 0
+    found = []
+    for begin in range(0, max(1, len(tokens) - step), step):
+        window = [t for t in tokens[begin : begin + 2 * step] if t[1] >= done]
+        if not window or not _CUES.search(" ".join(t[0] for t in window)):
+            continue
+        last = begin + 2 * step >= len(tokens)
+        new = [f for f in _identify(window, templates, finalists, allowed) if last or f[1] < tokens[begin + step][1]]
+        found += new
+        done = max([done, *(f[2] for f in new)])
+    return found
+
+
 def scan_licenses(docs: DataFrame, wordings: dict[str, tuple[str, ...]] | None = None, finalists: int = 8, allowed: float = 0.1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences that the documents state, one row per statement.
 
@@ -108,8 +128,9 @@ def scan_licenses(docs: DataFrame, wordings: dict[str, tuple[str, ...]] | None =
     ``saved`` (share of the block's compressed size that the wording saves),
     ``differences`` and ``statement``.  A wording is confirmed if at most the
     share ``allowed`` of its words differ; of the ``finalists`` that save most, the
-    one with the smallest share of differing words wins, then the longest.  Null
-    and empty texts state nothing.  Repeated rows are reported each.
+    one with the smallest share of differing words wins, then the longest.  A
+    statement is found wherever it stands, in lines of any length.  Null and empty
+    texts state nothing.  Repeated rows are reported each.
     """
     wordings = wordings or WORDINGS
 

@@ -1,4 +1,6 @@
-from tabsynth.llm.license_scan import Templates, identify, scan_licenses
+import random
+
+from tabsynth.llm.license_scan import Templates, candidate_blocks, identify, scan_licenses
 from tabsynth.llm.license_texts import WORDINGS
 
 
@@ -32,5 +34,18 @@ def test_statements_in_documents(spark):
     assert all(texts[r.doc_id][r.start : r.start + r.length] == r.statement for r in got)
 
 
+def test_statements_in_one_long_line():
+    templates, rng = Templates(WORDINGS), random.Random(5)
+    soup = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9))) for _ in range(30_000)]  # words made up for this test
+    texts = {"MIT": WORDINGS["MIT"][2], "CC0-1.0": WORDINGS["CC0-1.0"][1], "GPL-3.0-only": WORDINGS["GPL-3.0-only"][0]}
+    for at in (0, 1, 333, 440, 15_017, 29_990, 30_000):
+        for name, text in texts.items():
+            line = " ".join([*soup[:at], text, *soup[at:]])
+            found = [(f[0], f[4], line[f[1] : f[2]]) for a, b in candidate_blocks(line) for f in identify(line[a:b], templates, 8, 0.1)]
+            assert found == [(name, [], text.rstrip(".:"))], (at, name)
+    every = " ".join(soup[i * 100] + " " + " ".join(soup[i * 300 : i * 300 + 250]) + " " + t for i, t in enumerate(list(texts.values()) * 9))
+    assert [f[0] for f in identify(every, templates, 8, 0.1)] == list(texts) * 9
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
