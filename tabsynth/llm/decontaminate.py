@@ -10,6 +10,8 @@ document of any length.  Candidates are then verified on the shingles themselves
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
 
     Returns ``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` (of the item) and
     ``containment``.  Texts are compared as lower-case words of letters and
-    digits.  Items or documents with fewer than ``width`` words, null texts and
-    null ids are in no pair.  Of rows that share an id, the best match counts.
+    digits.  An item of fewer than ``width`` words is one shingle of all its words.
+    Texts without words, null texts and null ids are in no pair.  Of rows that
+    share an id, the best match counts.
 
     The items' hashes are broadcast only if there are at most
     ``broadcast_hashes`` of them, about 12 bytes each; else they are shuffled.
     """
-    wanted = items.select(F.col(item_id_col).alias("item_id"), _words(F.col(item_text_col)).alias("words")).where("item_id is not null")
-    wanted = wanted.select("item_id", F.array_distinct(_shingles("words", width, lambda *w: F.concat_ws(" ", *w))).alias("shingles")).where("size(shingles) > 0")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
+    wanted = items.select(F.col(item_id_col).alias("item_id"), _words(F.col(item_text_col)).alias("words"))
+    wanted = wanted.where("item_id is not null and size(words) > 0").withColumn("width", F.least(F.size("words"), F.lit(width)))
+    widths = sorted(r.width for r in wanted.select("width").distinct().collect()) or [width]
+    found = [_contained(texts, wanted.where(F.col("width") == w), w, threshold, broadcast_hashes) for w in widths]
+    best = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max(F.struct(F.col("n_shared") / F.col("n"), "n_shared", "n")).alias("best"))
+    return best.select("doc_id", "item_id", "best.n_shared", F.col("best.n").cast("long").alias("n_shingles"), (F.col("best.n_shared") / F.col("best.n")).alias("containment"))
+
+
+def _contained(texts: DataFrame, wanted: DataFrame, width: int, threshold: float, broadcast_hashes: int) -> DataFrame:
+    """Items with shingles of ``width`` words that texts contain, with the numbers of shared and of all shingles."""
+    wanted = wanted.select("item_id", F.array_distinct(_shingles("words", width, lambda *w: F.concat_ws(" ", *w))).alias("shingles"))
     wanted = wanted.withColumn("n", F.size("shingles")).withColumn("partition", F.ceil(F.log2("n")).cast("int"))
 
     largest = F.least(F.pow(F.lit(2.0), "partition"), F.lit(2.0**31))
@@ -49,7 +62,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
     if known.count() <= broadcast_hashes:
         known = F.broadcast(known)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     hashes = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.explode(_shingles("words", width, F.xxhash64)).alias("hash"))
     hits = hashes.join(known, "hash", "left_semi").distinct()
     candidates = stored(hits.join(sketches, "hash").select("doc_id", "item_id").distinct(), "leak-candidates")
@@ -59,6 +71,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
     parts = parts.select("doc_id", "tag", F.explode(F.array_distinct(_shingles("words", width, lambda *w: F.concat_ws(" ", *w)))).alias("shingle"))
     needed = wanted.select("item_id", "n", F.explode("shingles").alias("shingle"))
     shared = parts.join(needed, "shingle").groupBy("doc_id", "tag", "item_id", "n").agg(F.count(F.lit(1)).alias("n_shared"))
-    found = shared.where(F.col("n_shared") >= F.col("n") * threshold - 1e-9).join(candidates, ["doc_id", "item_id"], "left_semi")
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct(F.col("n_shared") / F.col("n"), "n_shared", "n")).alias("best"))
-    return best.select("doc_id", "item_id", "best.n_shared", F.col("best.n").cast("long").alias("n_shingles"), (F.col("best.n_shared") / F.col("best.n")).alias("containment"))
+    found = shared.where(F.col("n_shared") >= F.col("n") * threshold - 1e-9)
+    return found.join(candidates, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", "n_shared", "n")

@@ -4,17 +4,18 @@ import re
 from tabsynth.llm.decontaminate import find_leaks
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
 def brute(docs, items):
     out = {}
     for i, t in docs:
         for j, u in items:
-            want = shingles(u)
-            share = len(want & shingles(t))
+            width = min(5, len([w for w in re.split(r"[\W_]+", (u or "").lower()) if w]))  # shorter items count as one shingle
+            want = shingles(u, width)
+            share = len(want & shingles(t, width))
             if i is not None and j is not None and want and share >= 0.8 * len(want):
                 out[i, j] = max(out.get((i, j), (0, 0)), (share / len(want), share))
     return {(i, j, share) for (i, j), (_, share) in out.items()}
@@ -23,9 +24,9 @@ def brute(docs, items):
 def test_same_as_comparing_all_pairs(spark):
     rng = random.Random(4)  # invented words
     soup = lambda n: " ".join(f"{rng.choice('abcdefg')}{rng.randrange(30)}" for _ in range(n))
-    items = [(i, soup(rng.choice([3, 5, 6, 9, 20, 60]))) for i in range(40)] + [(90, None), (91, ""), (None, "a b c d e f"), (92, "Été, DÉJÀ vu: deux fois!")]
+    items = [(i, soup(rng.choice([2, 3, 5, 6, 9, 20, 60]))) for i in range(40)] + [(90, None), (91, ""), (None, "a b c d e f"), (92, "Été, DÉJÀ vu: deux fois!")]
     docs = []
-    for i in range(60):
+    for i in range(90):
         leak = rng.choice(items)[1] or ""
         words = leak.split()
         for _ in range(rng.randrange(3)):
