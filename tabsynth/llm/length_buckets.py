@@ -8,13 +8,15 @@ which batches are taken, so none needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,11 +26,44 @@ from tabsynth.llm.word_arrays import slices
 _PIECES = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))]
 
 
+# How byte-level vocabularies split a text before they join bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def rank_encoding(definition: str) -> tiktoken.Encoding | None:
+    """The tokenizer of a ``tokenizers`` file as ranks of byte strings, which gives the same ids several times faster.
+
+    None if the file's tokenizer can't be put that way: it must be a plain byte-level
+    BPE whose token numbers rise in the order of its merges.
+    """
+    parts = json.loads(definition)
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    plain = model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    if not plain or parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        return None
+    added = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    if any(t[k] for t in parts["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        return None
+    # Such files write bytes that don't print as the characters from 256 on.
+    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printing]
+    value = {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(value[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    """One tokenizer per Python worker."""
+def _encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, made once per Python worker."""
+    ranks = rank_encoding(definition)
+    if ranks:
+        return lambda text: ranks.encode_to_numpy(text, allowed_special="all")
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -39,12 +74,11 @@ def binary_lengths(n: int, longest: int) -> list[int]:
 
 def _cut(definition: str, longest: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        encode = _encoder(definition)
         for batch in slices(batches, "text", 4 << 20):
             out: dict[str, list] = {name: [] for name, _ in _PIECES}
-            encoded = tokenizer.encode_batch_fast(batch.column("text").fill_null("").to_pylist(), add_special_tokens=False)
-            for doc_id, encoding in zip(batch.column("doc_id").to_pylist(), encoded):
-                ids = np.array([*encoding.ids, end_id], dtype="<u4")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 start = 0
                 for length in binary_lengths(len(ids), longest):
                     part = ids[start : start + length]
