@@ -21,7 +21,8 @@ from tabsynth.llm.stored import stored
 
 _LETTERS = "A-Za-zÀ-ÿ"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_BLOCK_WORDS, _BLOCK_CHARS = 512, 1 << 22
+_BLOCK_WORDS, _BLOCK_CHARS, _TASK_WORDS = 512, 1 << 22, 20_000
+_COUNTED = 1000  # longer words are too rare to need several buckets
 _NEIGHBOURS = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form", pa.string()), ("form_n", pa.int64())])
 
 
@@ -75,14 +76,17 @@ def _compare(tile: pa.Table) -> pa.Table:
 
 
 def _tiles(words: DataFrame, shortest: int) -> DataFrame:
-    """Deal words to tiles: each pair one edit apart meets in the tile of a half that it shares."""
+    """Deal words to tiles: each pair one edit apart meets in the tile of a half that it shares.
+
+    A tile is named by ``least``, ``by_prefix``, ``bucket``, ``low`` and ``high``.
+    """
     sizes = F.explode(F.sequence(F.greatest(F.lit(shortest), F.length("word") - 1), F.length("word")))
     halves = words.select("word", "n", sizes.alias("least")).select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("by_prefix"))
     first = F.floor(F.col("least") / 2).cast("int")
     half = F.when(F.col("by_prefix"), F.substring("word", F.lit(1), first)).otherwise(F.right("word", F.col("least") - first))
     held = F.greatest(F.lit(2), F.least(F.lit(_BLOCK_WORDS), F.floor(F.lit(_BLOCK_CHARS) / F.col("least"))))
-    buckets = halves.groupBy("least").agg(F.ceil(F.count("*") / 2 / held).alias("buckets"))
-    dealt = halves.join(buckets, "least").withColumn("bucket", F.pmod(F.xxhash64(half), "buckets"))
+    buckets = halves.where(F.col("least") <= _COUNTED).groupBy("least").agg(F.ceil(F.count("*") / 2 / held).alias("buckets"))
+    dealt = halves.join(F.broadcast(buckets), "least", "left").withColumn("bucket", F.pmod(F.xxhash64(half), F.coalesce("buckets", F.lit(1))))
     keys = ["least", "by_prefix", "bucket"]
     blocks = dealt.groupBy(*keys).agg(F.ceil(F.count("*") / 2 / held).alias("blocks"))
     cut = dealt.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("word", F.lit(1)), "blocks"))
@@ -120,7 +124,9 @@ def group_spellings(docs: DataFrame, text_col: str = "text", shortest: int = 7,
     runs = docs.select(F.explode(letter_runs(F.col(text_col), shortest)).alias("run"))
     counts = runs.groupBy(lower_ascii(F.col("run")).alias("word")).agg(F.count("*").alias("n"))
     words = stored(counts.where(F.col("n") >= min_count), "spelling-words")
-    found = _tiles(words, shortest).groupBy("least", "by_prefix", "bucket", "low", "high").applyInArrow(_compare, "word string, n_near long, form string, form_n long")
+    tile = ["least", "by_prefix", "bucket", "low", "high"]
+    tiles = _tiles(words, shortest).repartition(words.count() // _TASK_WORDS + 1, *tile)  # few bytes, but much to compare
+    found = tiles.groupBy(*tile).applyInArrow(_compare, "word string, n_near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("rank"), "form")).alias("best")
     near = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
     usual = -F.col("best.rank") >= F.col("n") * ratio
