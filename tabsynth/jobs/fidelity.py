@@ -250,6 +250,7 @@ def side_by_side(spark: SparkSession, root: str, companies=("Quellmar Holdings",
     r = real.select(spec.GROUP_COL, F.lit("real").alias("source"), F.col("brand_id").alias("row_key"), "revenues", "customer_loyalty_index")
     s = synth.select(spec.GROUP_COL, F.lit("synthetic").alias("source"), F.col("sample_id").alias("row_key"), "revenues", "customer_loyalty_index")
     both = r.unionByName(s)
-    w = Window.partitionBy(spec.GROUP_COL, "source")
-    ranked = both.withColumns({"_r": F.row_number().over(w.orderBy("row_key")), "total": F.count(F.lit(1)).over(w)})
-    return ranked.where(F.col("_r") <= k).select(spec.GROUP_COL, "source", "row_key", "revenues", "customer_loyalty_index", F.col("total").cast("long"))
+    shown = F.row_number().over(Window.partitionBy(spec.GROUP_COL, "source").orderBy("row_key"))
+    first = both.withColumn("_r", shown).where(F.col("_r") <= k)  # a task passes on its own first rows only
+    totals = both.groupBy(spec.GROUP_COL, "source").agg(F.count(F.lit(1)).alias("total"))
+    return first.join(totals, [spec.GROUP_COL, "source"]).select(spec.GROUP_COL, "source", "row_key", "revenues", "customer_loyalty_index", "total")

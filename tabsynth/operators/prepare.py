@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsynth.functions import rng
 from tabsynth.functions.quantiles import quantile_wide
+from tabsynth.functions.ranking import numbered
 
 UNKNOWN = "Unknown"
 PLACEHOLDER_PREFIX = "sdv-id-"
@@ -72,8 +73,8 @@ def code_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column_name, value, code)``: distinct values coded 0..K-1 in binary string order."""
     long = df.select(*[F.col(c).cast("string") for c in cols]).unpivot([], cols, "column_name", "value")
     distinct = long.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    places = numbered(distinct, [F.col("value")], by=("column_name",))
+    return places.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code"))
 
 
 def encode(df: DataFrame, dictionary: DataFrame, cols: list[str], suffix: str = "_code") -> DataFrame:
@@ -126,22 +127,13 @@ def stratified_split(
         F.ceil(F.sum(F.col("_c").cast("decimal(30,10)")) * p).cast("long").alias("_target"),
         F.sum("_base").alias("_based"),
     )
-    # rank groups by fractional part (few distinct values) then a seeded hash
-    per_frac = eligible.groupBy("_frac").agg(F.count(F.lit(1)).alias("_k"))
-    w_frac = Window.orderBy(F.desc("_frac")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_frac.select("_frac", F.coalesce(F.sum("_k").over(w_frac), F.lit(0)).alias("_before"))
-    w_in = Window.partitionBy("_frac").orderBy(rng.sort_key(seed, group_col))
-    ranked = eligible.withColumn("_pos", F.row_number().over(w_in)).join(F.broadcast(offsets), "_frac")
+    ranked = numbered(eligible, [F.desc("_frac"), rng.sort_key(seed, group_col), F.col(group_col)])
     t = totals.first()
     remainder = (t["_target"] or 0) - (t["_based"] or 0)
-    quota = ranked.select(
-        group_col,
-        (F.col("_base") + F.when(F.col("_before") + F.col("_pos") <= F.lit(remainder), 1).otherwise(0)).alias("_quota"),
-    )
-    w_rows = Window.partitionBy(group_col).orderBy(rng.sort_key(seed, id_col))
-    out = df.join(quota, on=group_col, how="left").withColumn("_r", F.row_number().over(w_rows))
-    split = F.when(F.col("_r") <= F.coalesce(F.col("_quota"), F.lit(0)), F.lit("validation")).otherwise(F.lit("train"))
-    return out.withColumn("split", split).drop("_quota", "_r")
+    quota = ranked.select(group_col, (F.col("_base") + F.when(F.col("position") <= remainder, 1).otherwise(0)).alias("_quota"))
+    rows = numbered(df.select(id_col, group_col), [rng.sort_key(seed, id_col), F.col(id_col)], by=(group_col,))
+    held_out = rows.join(quota, group_col).where(F.col("position") <= F.col("_quota")).select(id_col, F.lit("validation").alias("split"))
+    return df.join(held_out, id_col, "left").select(*df.columns, F.coalesce("split", F.lit("train")).alias("split"))
 
 
 def seeded_sample(df: DataFrame, n: int, seed: int = 42, key_col: str = "brand_id") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsynth.functions.quantiles import quantile_wide
+from tabsynth.functions.ranking import numbered
 
 
 def _is_null(df: DataFrame, c: str):
@@ -126,21 +127,8 @@ def group_sizes(df: DataFrame, group_col: str) -> DataFrame:
 def groups_by_size(df: DataFrame, group_col: str, k: int = 3) -> DataFrame:
     """Groups with at least k rows, ranked largest first (ties by name)."""
     sizes = group_sizes(df, group_col).where(F.col("n_rows") >= k)
-    return size_rank(sizes, group_col).select(group_col, F.col("n_rows").alias("n_brands"), "rank")
-
-
-def size_rank(sizes: DataFrame, name_col: str, size_col: str = "n_rows") -> DataFrame:
-    """Rank rows by size descending, then name, without a single-partition window.
-
-    The rank is the number of rows of larger size (from the small table of
-    distinct sizes) plus the position by name among rows of equal size.
-    """
-    per_size = sizes.groupBy(size_col).agg(F.count(F.lit(1)).alias("_k"))
-    w_size = Window.orderBy(F.desc(size_col)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_size.select(size_col, F.coalesce(F.sum("_k").over(w_size), F.lit(0)).alias("_before"))
-    w_name = Window.partitionBy(size_col).orderBy(F.asc(name_col))
-    ranked = sizes.withColumn("_pos", F.row_number().over(w_name)).join(F.broadcast(offsets), on=size_col)
-    return ranked.withColumn("rank", (F.col("_before") + F.col("_pos")).cast("int")).drop("_pos", "_before")
+    ranked = numbered(sizes, [F.desc("n_rows"), F.asc(group_col)], name="rank")
+    return ranked.select(group_col, F.col("n_rows").alias("n_brands"), F.col("rank").cast("int"))
 
 
 def group_size_bands(df: DataFrame, group_col: str) -> DataFrame:
