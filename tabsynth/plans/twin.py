@@ -84,15 +84,16 @@ def fit_members(clean: DataFrame, members: DataFrame, model_dir: str, seed: int
     )
 
 
-def run_twin(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> dict[str, str]:
+def run_twin(spark: SparkSession, root: str, out_dir: str, seed: int = 42, weights: DataFrame | None = None) -> dict[str, str]:
     """Write a synthetic table of as many rows as there are clean brands, with as many per company.
 
+    ``weights`` replaces the members and weights of the weight table, for example by tuned ones.
     Returns the paths of the combined rows (``synthetic``), of each member's
     ``draws`` and of the ``failed_members``.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("synthetic", "draws", "failed_members")}
     clean = load_clean_brands(spark, root)
-    members = fit_members(clean, synthesis.enabled_row_members(spark, root), out_dir, seed)
+    members = fit_members(clean, synthesis.enabled_row_members(spark, root) if weights is None else weights, out_dir, seed)
     members.failed.write.parquet(paths["failed_members"])
     sizes = group_intervals(clean, spec.GROUP_COL)
     before = sizes.withColumn("before", F.round(F.col("lo") * clean.count()))
@@ -110,15 +111,15 @@ def ensemble_generate(spark: SparkSession, root: str) -> DataFrame:
     return draws.union(spark.read.parquet(paths["synthetic"]).select(F.lit(ENSEMBLE).alias("source"), *columns))
 
 
-def run_stratified(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> dict[str, str]:
+def run_stratified(spark: SparkSession, root: str, out_dir: str, seed: int = 42, weights: DataFrame | None = None) -> dict[str, str]:
     """Write each company's quota of combined rows, so that small companies reach 100 brands.
 
-    Returns the paths of the ``synthetic`` rows, of the companies that could not be
+    ``weights`` is as in ``run_twin``.  Returns the paths of the ``synthetic`` rows, of the companies that could not be
     generated (``failures``: company, quota and reason) and of the ``failed_members``.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("synthetic", "failures", "failed_members")}
     clean = load_clean_brands(spark, root)
-    members = fit_members(clean, synthesis.enabled_row_members(spark, root), out_dir, seed)
+    members = fit_members(clean, synthesis.enabled_row_members(spark, root) if weights is None else weights, out_dir, seed)
     members.failed.write.parquet(paths["failed_members"])
     quotas, known = targets.min_fill(clean, spec.GROUP_COL), members.known_groups()
     targets.failures(quotas, known, spec.GROUP_COL).write.parquet(paths["failures"])
