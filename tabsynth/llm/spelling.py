@@ -85,7 +85,7 @@ def _tiles(words: DataFrame, shortest: int) -> DataFrame:
     first = F.floor(F.col("least") / 2).cast("int")
     half = F.when(F.col("by_prefix"), F.substring("word", F.lit(1), first)).otherwise(F.right("word", F.col("least") - first))
     held = F.greatest(F.lit(2), F.least(F.lit(_BLOCK_WORDS), F.floor(F.lit(_BLOCK_CHARS) / F.col("least"))))
-    buckets = halves.where(F.col("least") <= _COUNTED).groupBy("least").agg(F.ceil(F.count("*") / 2 / held).alias("buckets"))
+    buckets = halves.where(F.col("least") <= _COUNTED).groupBy("least").agg(F.ceil(F.count("*") / held).alias("buckets"))
     dealt = halves.join(F.broadcast(buckets), "least", "left").withColumn("bucket", F.pmod(F.xxhash64(half), F.coalesce("buckets", F.lit(1))))
     keys = ["least", "by_prefix", "bucket"]
     blocks = dealt.groupBy(*keys).agg(F.ceil(F.count("*") / 2 / held).alias("blocks"))
