@@ -1,11 +1,14 @@
 """Removal of runs of lines that were already seen elsewhere in the corpus.
 
-A rolling hash runs over every two neighbouring lines.  Two lines whose hash
-occurs earlier are compared with that place byte by byte and go if they are equal;
-overlapping pairs add up to runs of any length, wherever they stand in a text.
-
-Only hashes travel for all lines.  Bytes are fetched for pairs that occur more
-than once, from the first place that holds them.
+Texts are cut into chunks of about four lines.  Cuts are chosen by a rolling hash over the
+hashes of neighbouring lines, so equal runs are cut alike wherever they stand.  A
+chunk of several lines that occurs earlier is removed as a whole.  Shorter runs, and the
+edges of long ones, don't fill a chunk: of all lines outside such chunks, every two
+neighbours are looked up in the same way.  Whatever is removed was compared byte by
+byte with its first place.
+
+Only hashes travel for all lines, one row per chunk.  Bytes are fetched for what occurs
+more than once, from the first place that holds it.
 """
 
 from __future__ import annotations
@@ -21,35 +24,46 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tabsynth.llm.stored import stored
 from tabsynth.llm.word_arrays import line_arrays, mixed, slices, text_buffers, window_hashes
 
-_PAIR = 2
+_MEAN_LINES = 4
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every two neighbouring lines of a text, with the empty lines between them."""
+    """Hash and place of every chunk of a text, and the hashes of all pairs of neighbours that begin in it.
+
+    A pair's hash covers the empty lines between; a chunk's hash follows from those of its pairs.
+    """
     for batch in slices(batches, "text"):
         lines = line_arrays(batch.column("text"))
-        follows = np.ones(len(lines.hashes), dtype=bool)
-        follows[lines.first[1:][np.diff(lines.first) > 0] - 1] = False
-        at = np.flatnonzero(follows)
-        gaps = (lines.starts[at + 1] - lines.ends[at]).astype(np.uint64)
-        hashes = mixed(window_hashes(lines.hashes, _PAIR)[at] + gaps)
-        row = np.searchsorted(lines.first, at, side="right") - 1
-        place = (at - lines.first[row]).astype(np.int32)
-        columns = [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(row)), batch.column("tag").take(pa.array(row)), pa.array(place)]
-        yield pa.RecordBatch.from_arrays(columns, names=["hash", "doc_id", "tag", "place"])
+        ends = np.zeros(len(lines.hashes), dtype=bool)
+        ends[lines.first[1:][np.diff(lines.first) > 0] - 1] = True
+        at = np.flatnonzero(~ends)
+        gaps = (lines.starts[at + 1] - lines.ends[at]).astype(np.uint64) if len(at) else np.zeros(0, dtype=np.uint64)
+        pairs = mixed(window_hashes(lines.hashes, 2)[at] + gaps) if len(at) else gaps
+        ends[at[pairs % np.uint64(_MEAN_LINES) == 0] + 1] = True
+        begins = np.flatnonzero(np.concatenate([[True], ends[:-1]])) if len(ends) else np.zeros(0, dtype=np.int64)
+        sizes = np.diff(np.append(begins, len(ends)))
+        chunk = np.searchsorted(begins, at, side="right") - 1
+        inside = ~ends[at]
+        total = np.zeros(len(begins), dtype=np.uint64)
+        np.add.at(total, chunk[inside], mixed(pairs + (at - begins[chunk]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[inside])
+        row = np.searchsorted(lines.first, begins, side="right") - 1
+        held = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, begins), len(at)), pa.int32()), pa.array(pairs.view(np.int64)))
+        ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "tag")]
+        columns = [pa.array(mixed(total + sizes.astype(np.uint64)).view(np.int64)), *ids, pa.array((begins - lines.first[row]).astype(np.int32)), pa.array(sizes.astype(np.int32)), held]
+        yield pa.RecordBatch.from_arrays(columns, names=["hash", "doc_id", "tag", "place", "lines", "pairs"])
 
 
 def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted pairs of lines of each text."""
+    """The bytes of the wanted runs of lines of each text."""
     for batch in slices(batches, "text"):
         lines = line_arrays(batch.column("text"))
-        raw, hashes, pairs = lines.data.tobytes(), [], []
+        raw, hashes, runs = lines.data.tobytes(), [], []
         for low, wanted in zip(lines.first.tolist(), batch.column("wanted").to_pylist()):
             for w in wanted:
                 at = low + w["place"]
                 hashes.append(w["hash"])
-                pairs.append(raw[lines.starts[at] : lines.ends[at + 1]])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(pairs, pa.binary())], names=["hash", "pair"])
+                runs.append(raw[lines.starts[at] : lines.ends[at + w["lines"] - 1]])
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(runs, pa.binary())], names=["hash", "run"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +77,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = np.zeros(high - low + 2, dtype=np.int8)
             for m in marks or ():
                 at = low + m["place"]
-                if raw[starts[at] : ends[at + 1]] == m["pair"]:
-                    gone[m["place"] + 1 + m["overlaps"] : m["place"] + 1 + _PAIR] = 1
+                if raw[starts[at] : ends[at + m["lines"] - 1]] == m["run"]:
+                    gone[m["place"] + 1 + m["overlaps"] : m["place"] + 1 + m["lines"]] = 1
             removed[r] = int(gone.sum())
             if removed[r]:
                 edges = (np.flatnonzero(np.diff(gone)) + low).tolist()
@@ -90,18 +104,28 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     facts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     known = facts.where("doc_id is not null")
-    places = known.mapInArrow(_find, "hash long, doc_id long, tag int, place int")
-    first = F.min(F.struct("doc_id", "tag", "place"))
-    owners = stored(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).where("n > 1").select("hash", "first"), "repeated-lines")
-
-    wanted = owners.groupBy("first.doc_id", "first.tag").agg(F.collect_list(F.struct("hash", "first.place")).alias("wanted"))
-    quoted = known.join(wanted, ["doc_id", "tag"]).select("text", "wanted").mapInArrow(_quote, "hash long, pair binary")
-    owners = stored(owners.join(quoted.groupBy("hash").agg(F.any_value("pair").alias("pair")), "hash"), "repeated-lines")
-
-    later = places.join(owners, "hash").where(F.struct("doc_id", "tag", "place") != F.struct("first.doc_id", "first.tag", "first.place"))
+    here = F.struct("doc_id", "tag", "place")
+    first_place = [F.count(F.lit(1)).alias("n"), F.min(here).alias("first")]
+
+    chunks = stored(known.mapInArrow(_find, "hash long, doc_id long, tag int, place int, lines int, pairs array<long>"), "line-chunks")
+    repeated = chunks.where("lines > 1").groupBy("hash", "lines").agg(*first_place).where("n > 1").drop("n")
+    later = F.coalesce(here != F.col("first"), F.lit(False)).alias("later")
+    chunks = stored(chunks.join(repeated, ["hash", "lines"], "left").select(*chunks.columns, later), "line-chunks")
+    pairs = chunks.select("doc_id", "tag", "place", "lines", "later", F.posexplode("pairs").alias("step", "hash"))
+    # Of a chunk that goes as a whole, only the pair across its end is looked up.
+    pairs = pairs.where("not later or step = lines - 1").select("hash", "doc_id", "tag", (F.col("place") + F.col("step")).alias("place"))
+    twice = pairs.groupBy("hash").agg(*first_place).where("n > 1").select("hash", F.lit(2).alias("lines"), "first")
+    owners = stored(repeated.select("hash", "lines", "first").union(twice), "repeated-lines")
+
+    wanted = owners.groupBy("first.doc_id", "first.tag").agg(F.collect_list(F.struct("hash", "first.place", "lines")).alias("wanted"))
+    quoted = known.join(wanted, ["doc_id", "tag"]).select("text", "wanted").mapInArrow(_quote, "hash long, run binary")
+    owners = stored(owners.join(quoted.groupBy("hash").agg(F.any_value("run").alias("run")), "hash"), "repeated-lines")
+
+    places = pairs.union(chunks.where("later").select("hash", "doc_id", "tag", "place"))
+    again = places.join(owners, "hash").where(here != F.col("first"))
     # Of three equal lines in a row, the first two stay as the first pair.
-    overlaps = (F.struct("doc_id", "tag", F.col("place") - 1) == F.struct("first.doc_id", "first.tag", "first.place")).cast("int")
-    marks = later.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("place", "pair", overlaps.alias("overlaps"))).alias("marks"))
+    overlaps = (F.struct("doc_id", "tag", F.col("place") - 1) == F.col("first")).cast("int")
+    marks = again.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("place", "lines", "run", overlaps.alias("overlaps"))).alias("marks"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     kept = rows.join(marks, ["doc_id", "tag"], "left").select("row", "text", "marks")

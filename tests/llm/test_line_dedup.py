@@ -1,7 +1,9 @@
 import random
 import re
 
+from tabsynth.llm import line_dedup
 from tabsynth.llm.line_dedup import remove_repeated_lines
+from tabsynth.llm.stored import stored
 
 
 def brute(rows):
@@ -39,6 +41,18 @@ def test_same_as_one_loop_over_the_corpus(spark):
     assert want[95, "same\n" * 50] == "same\nsame\n\n"
 
 
+def test_chunks_hold_long_runs_and_pairs_the_rest(spark, monkeypatch):
+    run = "\n".join(f"shared {i * i}" for i in range(200))
+    docs = spark.createDataFrame([(i, f"own {i}\n{run}\nend {i}") for i in range(20)], "doc_id long, text string")
+    places = []
+    keep = lambda df, name: places.append((name, df.count())) or stored(df, name)
+    monkeypatch.setattr(line_dedup, "stored", keep)
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {i: f"own {i}\n{run}\nend {i}" if i == 0 else f"own {i}\nend {i}" for i in range(20)}
+    # Most of the 199 shared pairs are never looked up one by one: their chunks are.
+    assert dict(places)["repeated-lines"] < 150
+
+
 def test_two_lines_go_wherever_they_stand(spark):
     own = lambda i, part: "\n".join(f"{part} {i} {k}" for k in range(5))
     rows = [(i, f"{own(i, 'before')}\nshared one\nshared two\n{own(i, 'after')}") for i in range(30)]
