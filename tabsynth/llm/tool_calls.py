@@ -52,7 +52,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, broadcast_tools: int
     ``call_turn``, ``result_turn``, ``depth``, ``problems`` and ``record``.  Sorted by
     ``depth`` and ``call_turn``, each call follows all that it refers to; ``depth``
     is null on a circle of references.  ``record`` holds the arguments, id, name
-    and result, with sorted keys and no spaces.  If an id is used again, the
+    and result, with sorted keys and no spaces; arguments that are no valid JSON stay as text.  If an id is used again, the
     first call and the first result count.  ``problems`` is empty for a call
     that has its result after it and arguments that match the tool's schema.
     Tools are broadcast only if there are at most ``broadcast_tools``.
@@ -95,5 +95,5 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, broadcast_tools: int
         listed(unknown, "unknown argument ", "key"),
         listed(wrong, "wrong type of ", "key"),
     )
-    record = F.struct(F.try_parse_json("call.arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("call.name").alias("name"), F.col("result.text").alias("result"))
+    record = F.struct(F.coalesce(F.try_parse_json("call.arguments"), F.col("call.arguments").cast("variant")).alias("arguments"), F.col("call_id").alias("id"), F.col("call.name").alias("name"), F.col("result.text").alias("result"))
     return full.select(*_KEY, F.col("call.turn").alias("call_turn"), F.col("result.turn").alias("result_turn"), "depth", F.array_sort(problems).alias("problems"), F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))

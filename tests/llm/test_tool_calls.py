@@ -52,5 +52,12 @@ def test_made_up_chats(spark):
         assert len(got) == 12
 
 
+def test_broken_arguments_stay_as_text(spark):
+    broken = ['{"query": "cut o', '{"query": 1, "query": 2}']
+    got = link(spark, [call(1, i, str(i), "search", text) for i, text in enumerate(broken)])
+    assert [json.loads(got[1, str(i)].record)["arguments"] for i in range(2)] == broken
+    assert all("arguments are no JSON object" in r.problems for r in got.values())
+
+
 def test_empty_table(spark):
     assert link(spark, []) == {}
