@@ -181,6 +181,13 @@ def _remove(width: int):
     return run
 
 
+def _prime(n: int) -> int:
+    """The smallest prime of at least ``n``: ids in even steps spread over so many parts."""
+    while n > 1 and any(n % k == 0 for k in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return n
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text", windows_per_task: int = 4_000_000, bytes_per_task: int = 16 << 20) -> DataFrame:
     """Remove every word covered by a ``width``-word window that also starts in a document with a smaller id.
 
@@ -197,9 +204,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hash_parts = math.ceil(size / 5 / windows_per_task) or 1
-    text_parts = math.ceil(size / bytes_per_task) or 1
+    text_parts = _prime(math.ceil(size / bytes_per_task) or 1)
     docs = docs.withColumn("tag", F.hash("text"))
     packed = docs.mapInArrow(_pack_windows(width, hash_parts), _PACKED)
     marks = packed.repartition(hash_parts, "part").groupBy("part").applyInArrow(_find_repeats(text_parts), _MARKS)
-    placed = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(text_parts)), F.lit(0)).cast("int"))
+    placed = docs.withColumn("part", F.pmod(F.coalesce("doc_id", "tag"), F.lit(text_parts)).cast("int"))
     return placed.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(_remove(width), _RESULT)

@@ -51,3 +51,13 @@ def test_same_as_comparing_every_window(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ids_in_even_steps_and_null_ids_share_no_part(spark):
+    from tabsynth.llm import substring_dedup
+
+    assert [substring_dedup._prime(n) for n in (1, 2, 4, 1000, 1009)] == [1, 2, 5, 1009, 1009]
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.range(300).selectExpr("if(id < 100, null, id * 1000) as doc_id", f"concat('own', id, ' {text}') as text")
+    got = remove_repeated_passages(docs, bytes_per_task=4000).groupBy("n_removed").count().collect()
+    assert {r.n_removed: r["count"] for r in got} == {0: 101, 60: 199}
