@@ -26,6 +26,7 @@ _SLACK = 1e-4  # more than single precision loses in a cosine
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # so that no square is too small or too large
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

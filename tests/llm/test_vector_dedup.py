@@ -60,6 +60,12 @@ def test_finds_every_link_across_many_cells(spark):
     assert got == dict(enumerate(want.tolist()))
 
 
+def test_lengths_of_any_size(spark):
+    rows = [(i, [x * scale, scale]) for i, (x, scale) in enumerate([(0.0, 1e-200), (0.1, 1e200), (0.1, 1.0), (-9.0, 1e-300), (-9.1, 1e300)])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3)}
+
+
 def test_finds_the_links_of_real_embeddings(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet")
     data = rows.toPandas()
