@@ -58,13 +58,16 @@ def _upsert(table_dir: str):
     return run
 
 
-def ingest_trial_log(spark: SparkSession, root: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over everything available now and return the current trial table."""
+def ingest_trial_log(spark: SparkSession, root: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """Run the stream over everything available now and return the current trial table.
+
+    The log is every file or folder ``tuning_trials*.parquet`` in ``root``.  A batch takes many
+    files, since each one rewrites the table.
+    """
     stream = (
         spark.readStream.schema(TUNING_TRIALS_SCHEMA)
-        .option("pathGlobFilter", "tuning_trials*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
+        .parquet(os.path.join(root, "tuning_trials*.parquet"))
     )
     query = (
         stream.writeStream.foreachBatch(_upsert(table_dir))

@@ -58,3 +58,13 @@ def test_trial_log_stream_keeps_current_record(spark, request, which):
     again = ingest_trial_log(spark, root, table, ckpt)
     assert _versions(spark, table) == before
     assert again.count() == len(want)
+
+
+def test_trial_log_in_a_folder_of_files(spark, sf001):
+    root = "file://" + tempfile.mkdtemp(prefix="trial-log-")
+    log = spark.read.parquet(f"{sf001}/tuning_trials.parquet")
+    log.repartition(3).write.parquet(f"{root}/tuning_trials.parquet")
+    got = ingest_trial_log(spark, root, f"{root}/t", f"{root}/c", files_per_batch=2)
+    want = ingest_trial_log(spark, sf001, f"{root}/t1", f"{root}/c1")
+    assert len(_versions(spark, f"{root}/t")) == 2
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
