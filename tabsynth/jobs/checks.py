@@ -13,7 +13,7 @@ from tabsynth.functions import rng
 from tabsynth.functions.ranking import numbered
 from tabsynth.jobs.fidelity import ensemble_rows
 from tabsynth.session import scratch_path
-from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_brand_features
 from tabsynth.sources.tables import read_table
 
 CLEAN = f"WITH clean AS ({CLEAN_BRANDS_SQL})"
@@ -43,7 +43,7 @@ def with_problems(samples: DataFrame, real: DataFrame, doubles: list[str], flags
 def run_validate_synthetic(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Write the ``accepted`` rows with all their columns, and the ``rejected`` ones with their problems."""
     paths = {name: os.path.join(out_dir, name) for name in ("accepted", "rejected")}
-    checked = with_problems(read_table(spark, root, "brand_samples"), load_clean_brands(spark, root), DOUBLES, FLAGS, STRINGS)
+    checked = with_problems(read_table(spark, root, "brand_samples"), load_brand_features(spark, root), DOUBLES, FLAGS, STRINGS)
     checked.where("problems is null").drop("problems").write.parquet(paths["accepted"])
     checked.where("problems is not null").write.parquet(paths["rejected"])
     return paths
@@ -87,7 +87,7 @@ def company_spellings(brands: DataFrame, group_col: str = spec.GROUP_COL) -> Dat
 def run_resolve_companies(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Write the ``spellings`` of all companies, and the clean ``brands`` under canonical names."""
     paths = {name: os.path.join(out_dir, name) for name in ("spellings", "brands")}
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     company_spellings(clean).write.parquet(paths["spellings"])
     names = spark.read.parquet(paths["spellings"]).select(spec.GROUP_COL, "canonical_name")
     renamed = clean.join(names, spec.GROUP_COL).withColumn(spec.GROUP_COL, F.col("canonical_name"))
@@ -146,7 +146,7 @@ def run_utility_check(spark: SparkSession, root: str, out_dir: str, share: float
     paths = {name: os.path.join(out_dir, name) for name in ("training", "predictions", "accuracy", "by_industry")}
     label, categories = "industry_name", [c for c in STRINGS if c != "industry_name"]
     columns = [label, *categories, *DOUBLES, *FLAGS]
-    brands = load_clean_brands(spark, root).where(F.col(label).isNotNull()).select(spec.ID_COL, *columns)
+    brands = load_brand_features(spark, root).where(F.col(label).isNotNull()).select(spec.ID_COL, *columns)
     order = numbered(brands.select(spec.ID_COL), [rng.sort_key(seed, spec.ID_COL), F.col(spec.ID_COL)])
     held_out = F.col("position") <= -(-brands.count() * round(share * 100) // 100)
     synthetic = ensemble_rows(spark, root).where(F.col(label).isNotNull()).select(F.lit(None).cast("long").alias(spec.ID_COL), *columns, F.lit("synthetic").alias("part"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsynth import spec
 from tabsynth.operators import prepare
-from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_brand_features
 from tabsynth.sources.tables import read_table
 
 CLEAN = f"WITH clean AS ({CLEAN_BRANDS_SQL})"
@@ -16,7 +16,7 @@ FEATURE_COLS = [spec.ID_COL, spec.GROUP_COL] + spec.CATEGORICAL_COLS + spec.DOUB
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """The modelling columns of each clean brand; text and flags dropped."""
-    return prepare.select_features(load_clean_brands(spark, root), FEATURE_COLS)
+    return prepare.select_features(load_brand_features(spark, root), FEATURE_COLS)
 
 
 SELECT_FEATURES_SQL = f"{CLEAN} SELECT {', '.join(FEATURE_COLS)} FROM clean"
@@ -24,7 +24,7 @@ SELECT_FEATURES_SQL = f"{CLEAN} SELECT {', '.join(FEATURE_COLS)} FROM clean"
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Double columns with nulls filled by the column median."""
-    clean = load_clean_brands(spark, root).select(spec.ID_COL, *spec.DOUBLE_COLS)
+    clean = load_brand_features(spark, root).select(spec.ID_COL, *spec.DOUBLE_COLS)
     return prepare.impute_median(clean, spec.DOUBLE_COLS)
 
 
@@ -34,7 +34,7 @@ SELECT brand_id, {', '.join(f'coalesce({c}, m_{c}) AS {c}' for c in spec.DOUBLE_
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Categorical columns with nulls filled by the most frequent value."""
-    clean = load_clean_brands(spark, root).select(spec.ID_COL, *spec.CATEGORICAL_COLS)
+    clean = load_brand_features(spark, root).select(spec.ID_COL, *spec.CATEGORICAL_COLS)
     return prepare.impute_mode(clean, spec.CATEGORICAL_COLS)
 
 
@@ -50,7 +50,7 @@ SELECT brand_id, {', '.join(f"coalesce({c}, {_mode_sql(c)}, 'Unknown') AS {c}" f
 
 
 def _filled_categoricals(spark: SparkSession, root: str) -> DataFrame:
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     return prepare.impute_mode(clean, spec.CATEGORICAL_COLS)
 
 
@@ -90,7 +90,7 @@ FROM s, k LEFT JOIN d ON s.code_in IS NOT NULL
 
 def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Train and validation split of clean brands, proportional per company."""
-    clean = load_clean_brands(spark, root).select(spec.ID_COL, spec.GROUP_COL)
+    clean = load_brand_features(spark, root).select(spec.ID_COL, spec.GROUP_COL)
     return prepare.stratified_split(clean, spec.ID_COL, spec.GROUP_COL, test_size, seed).select(
         spec.ID_COL, spec.GROUP_COL, "split"
     )
@@ -98,7 +98,7 @@ def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, see
 
 def seeded_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly n clean brands without replacement."""
-    clean = load_clean_brands(spark, root).select(spec.ID_COL, spec.GROUP_COL)
+    clean = load_brand_features(spark, root).select(spec.ID_COL, spec.GROUP_COL)
     return prepare.seeded_sample(clean, n, seed, spec.ID_COL)
 
 
@@ -145,7 +145,7 @@ DROP_PLACEHOLDER_COLUMNS_SQL = " UNION ALL ".join(
 
 def impute_by_name_rule(spark: SparkSession, root: str) -> DataFrame:
     """Zero for percent, ratio and index columns, the median for the rest."""
-    clean = load_clean_brands(spark, root).select(spec.ID_COL, *spec.DOUBLE_COLS)
+    clean = load_brand_features(spark, root).select(spec.ID_COL, *spec.DOUBLE_COLS)
     return prepare.name_rule_fill(clean, spec.DOUBLE_COLS)
 
 
@@ -160,7 +160,7 @@ IMPUTE_BY_NAME_RULE_SQL = f"{CLEAN} SELECT brand_id, {', '.join(_rule_fill(c) fo
 
 def composite_features(spark: SparkSession, root: str) -> DataFrame:
     """Environmental risk, market positioning and risk concentration per brand."""
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     return prepare.composite_features(clean).select(
         spec.ID_COL, "environmental_risk_score", "market_positioning", "env_risk_concentration"
     )
@@ -182,7 +182,7 @@ FROM clean"""
 def binarize_by_mean(spark: SparkSession, root: str) -> DataFrame:
     """Sampled loyalty and board-share values as 0/1 against the real means."""
     cols = ["customer_loyalty_index", "women_board_percent"]
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     samples = read_table(spark, root, "brand_samples").select("sample_id", "member", *cols)
     return prepare.binarize_by_mean(samples, clean, cols)
 

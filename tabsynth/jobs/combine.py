@@ -9,7 +9,7 @@ from tabsynth import spec
 from tabsynth.jobs.fidelity import _weights, ensemble_rows
 from tabsynth.operators import ensemble
 from tabsynth.session import scratch_path
-from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_brand_features
 from tabsynth.sources.tables import read_table
 
 CLEAN = f"WITH clean AS ({CLEAN_BRANDS_SQL})"
@@ -71,7 +71,7 @@ def ensemble_combine(spark: SparkSession, root: str) -> DataFrame:
 
 def augment(spark: SparkSession, root: str) -> DataFrame:
     """Clean brands and combined synthetic rows in one table tagged by source, written to the work folder."""
-    real = load_clean_brands(spark, root)
+    real = load_brand_features(spark, root)
     synth = ensemble_rows(spark, root)
     cols = ["brand_id", "sample_id", "source", "company_name", "industry_name", "revenues", "customer_loyalty_index", "deforestation_risk"]
     both = ensemble.augment(real, synth, cols).select(F.col("brand_id").cast("long"), F.col("sample_id").cast("long"), *cols[2:])
@@ -82,7 +82,7 @@ def augment(spark: SparkSession, root: str) -> DataFrame:
 
 def augmentation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Real, synthetic and total row counts after augmentation."""
-    real = load_clean_brands(spark, root).select(F.lit(1).alias("_one"), F.lit(1).alias("_real"), F.lit(None).cast("long").alias("sample_id"))
+    real = load_brand_features(spark, root).select(F.lit(1).alias("_one"), F.lit(1).alias("_real"), F.lit(None).cast("long").alias("sample_id"))
     synth = read_table(spark, root, "brand_samples").select(F.lit(1).alias("_one"), F.lit(0).alias("_real"), "sample_id")
     counts = real.unionByName(synth).agg(
         F.sum("_real").cast("long").alias("real_rows"), F.count_distinct("sample_id").alias("synthetic_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsynth import spec
 from tabsynth.operators import profile
-from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_brand_features, load_clean_brands
 from tabsynth.sources.tables import read_table
 
 CLEAN = f"WITH clean AS ({CLEAN_BRANDS_SQL})"
@@ -49,7 +49,7 @@ NULL_PROFILE_SQL = _null_profile_sql()
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ten most frequent values of each categorical column and of company_name."""
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     return profile.value_counts(clean, spec.CATEGORICAL_COLS + [spec.GROUP_COL], k=10)
 
 
@@ -70,7 +70,7 @@ VALUE_COUNTS_SQL = _value_counts_sql()
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of the double columns."""
-    return profile.describe_numeric(load_clean_brands(spark, root), spec.DOUBLE_COLS)
+    return profile.describe_numeric(load_brand_features(spark, root), spec.DOUBLE_COLS)
 
 
 def _describe_numeric_sql() -> str:
@@ -109,7 +109,7 @@ COLUMN_ROLES_SQL = _column_roles_sql()
 
 def group_rows(spark: SparkSession, root: str, company: str = "Quellmar Holdings") -> DataFrame:
     """All clean rows of one company (exact match)."""
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     return clean.where(F.col(spec.GROUP_COL) == F.lit(company)).select("brand_id", "brand_name", "industry_name", "revenues")
 
 
@@ -120,7 +120,7 @@ SELECT brand_id, brand_name, industry_name, revenues FROM clean WHERE company_na
 
 def groups_by_size(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Companies with at least k clean rows, largest first."""
-    return profile.groups_by_size(load_clean_brands(spark, root), spec.GROUP_COL, k)
+    return profile.groups_by_size(load_brand_features(spark, root), spec.GROUP_COL, k)
 
 
 GROUPS_BY_SIZE_SQL = f"""{CLEAN}
@@ -131,7 +131,7 @@ FROM (SELECT company_name, count(*)::BIGINT AS n_brands FROM clean GROUP BY comp
 
 def group_size_bands(spark: SparkSession, root: str) -> DataFrame:
     """How many companies have one, twenty or more and fifty or more clean rows."""
-    return profile.group_size_bands(load_clean_brands(spark, root), spec.GROUP_COL)
+    return profile.group_size_bands(load_brand_features(spark, root), spec.GROUP_COL)
 
 
 GROUP_SIZE_BANDS_SQL = f"""{CLEAN}

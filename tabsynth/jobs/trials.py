@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabsynth import spec
 from tabsynth.operators import targets, trials
 from tabsynth.session import scratch_path
-from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_clean_brands
+from tabsynth.sources.brand_export import CLEAN_BRANDS_SQL, load_brand_features
 from tabsynth.sources.tables import read_table
 from tabsynth.streaming.trial_log import ingest_trial_log
 
@@ -36,7 +36,7 @@ def trial_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def targets_min_fill(spark: SparkSession, root: str) -> DataFrame:
     """Rows to generate per company so that small companies reach 100 rows."""
-    return targets.min_fill(load_clean_brands(spark, root), spec.GROUP_COL, 100)
+    return targets.min_fill(load_brand_features(spark, root), spec.GROUP_COL, 100)
 
 
 TARGETS_MIN_FILL_SQL = f"""{CLEAN}
@@ -47,7 +47,7 @@ FROM clean GROUP BY company_name"""
 
 def targets_proportional(spark: SparkSession, root: str) -> DataFrame:
     """Rows to generate per company in proportion to its size, up to twice the table."""
-    return targets.proportional(load_clean_brands(spark, root), spec.GROUP_COL, factor=2.0)
+    return targets.proportional(load_brand_features(spark, root), spec.GROUP_COL, factor=2.0)
 
 
 TARGETS_PROPORTIONAL_SQL = f"""{CLEAN}, c AS (SELECT company_name, count(*) AS n FROM clean GROUP BY 1),
@@ -58,7 +58,7 @@ WHERE 2 * total > total"""
 
 def generation_failures(spark: SparkSession, root: str) -> DataFrame:
     """Companies with a positive quota that the sampled members never produced."""
-    quotas = targets.min_fill(load_clean_brands(spark, root), spec.GROUP_COL, 100)
+    quotas = targets.min_fill(load_brand_features(spark, root), spec.GROUP_COL, 100)
     known = read_table(spark, root, "brand_samples").select(spec.GROUP_COL)
     return targets.failures(quotas, known, spec.GROUP_COL)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsynth import spec
 from tabsynth.operators import prepare
 from tabsynth.session import scratch_path
-from tabsynth.sources.brand_export import load_clean_brands
+from tabsynth.sources.brand_export import load_brand_features
 
 CODED_COLS = [spec.GROUP_COL] + spec.CATEGORICAL_COLS
 
@@ -48,7 +48,7 @@ def prepare_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 def run_prepare_training_table(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Write the code dictionary and, in one pass, the train and validation tables."""
-    table, dictionary = build(load_clean_brands(spark, root))
+    table, dictionary = build(load_brand_features(spark, root))
     rows = os.path.join(out_dir, "rows")
     paths = {
         "dictionary": os.path.join(out_dir, "code_dictionary"),

@@ -22,7 +22,7 @@ from tabsynth.operators import ensemble, targets
 from tabsynth.operators.marginals import group_intervals
 from tabsynth.operators.synth import SAMPLE_NO, request_rows
 from tabsynth.session import scratch_path
-from tabsynth.sources.brand_export import load_clean_brands
+from tabsynth.sources.brand_export import load_brand_features
 
 ENSEMBLE = "ensemble"
 REPORTED = ["industry_name", "country_of_origin", "revenues", "employees", "customer_loyalty_index", "deforestation_risk", "online_sales"]
@@ -92,7 +92,7 @@ def run_twin(spark: SparkSession, root: str, out_dir: str, seed: int = 42, weigh
     ``draws`` and of the ``failed_members``.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("synthetic", "draws", "failed_members")}
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     members = fit_members(clean, synthesis.enabled_row_members(spark, root) if weights is None else weights, out_dir, seed)
     members.failed.write.parquet(paths["failed_members"])
     sizes = group_intervals(clean, spec.GROUP_COL)
@@ -118,7 +118,7 @@ def run_stratified(spark: SparkSession, root: str, out_dir: str, seed: int = 42,
     generated (``failures``: company, quota and reason) and of the ``failed_members``.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("synthetic", "failures", "failed_members")}
-    clean = load_clean_brands(spark, root)
+    clean = load_brand_features(spark, root)
     members = fit_members(clean, synthesis.enabled_row_members(spark, root) if weights is None else weights, out_dir, seed)
     members.failed.write.parquet(paths["failed_members"])
     quotas, known = targets.min_fill(clean, spec.GROUP_COL), members.known_groups()
