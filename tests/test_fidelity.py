@@ -83,3 +83,18 @@ def test_qq_matches_numpy(spark, sf001):
     assert len(got) == 100
     assert got[0]["prob"] == 0.0 and got[-1]["prob"] == 1.0
     assert all(a["real_q"] <= b["real_q"] and a["synth_q"] <= b["synth_q"] for a, b in zip(got, got[1:]))
+
+
+def test_ks_counts_real_values_once_for_all_members(spark):
+    # Made-up values with many ties; the plain way compares both shares after each value.
+    r = np.random.default_rng(3)
+    real, drawn = r.integers(0, 40, 300) / 4.0, {m: r.integers(low, low + 20, 15 * low + 5) / 4.0 for m, low in (("a", 1), ("b", 9), ("c", 35))}
+    synth = spark.createDataFrame([(m, float(x)) for m, xs in drawn.items() for x in xs], "member string, x double")
+    found = fidelity.ks_test(spark.createDataFrame([(float(x),) for x in real], "x double"), synth, ["x"], list(drawn))
+    share = lambda xs, at: (xs[None, :] <= at[:, None]).mean(axis=1)
+    for row in found.collect():
+        xs = drawn[row["member"]]
+        at = np.union1d(real, xs)
+        assert row["d"] == pytest.approx(np.abs(share(real, at) - share(xs, at)).max(), abs=1e-12)
+        assert (row["n_real"], row["n_synth"]) == (300, len(xs))
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
