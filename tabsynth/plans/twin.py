@@ -39,12 +39,12 @@ class FittedMembers:
     def known_groups(self) -> DataFrame:
         """Companies that every member can draw; all learn from the same table."""
         known = [m.known_groups() for m in self.models.values()]
-        return reduce(lambda a, b: a.join(b, spec.GROUP_COL, "left_semi"), known)
+        return reduce(lambda a, b: a.join(b.hint("merge"), spec.GROUP_COL, "left_semi"), known)
 
     def draw(self, requests: DataFrame, columns: list[str]) -> DataFrame:
         """One row per member and request: ``member``, ``member_order``, the request's keys and ``columns``."""
         keys = [c for c in requests.columns if c not in columns]
-        drawn = [m.sample(requests).select(F.lit(name).alias("member"), *keys, *columns) for name, m in self.models.items()]
+        drawn = [m.sample(requests, columns=columns).select(F.lit(name).alias("member"), *keys, *columns) for name, m in self.models.items()]
         order = F.broadcast(self.weights.select("member", "member_order"))
         return reduce(DataFrame.unionByName, drawn).join(order, "member")
 
@@ -123,7 +123,7 @@ def run_stratified(spark: SparkSession, root: str, out_dir: str, seed: int = 42,
     members.failed.write.parquet(paths["failed_members"])
     quotas, known = targets.min_fill(clean, spec.GROUP_COL), members.known_groups()
     targets.failures(quotas, known, spec.GROUP_COL).write.parquet(paths["failures"])
-    requests = request_rows(quotas.join(known, spec.GROUP_COL, "left_semi"), spec.GROUP_COL)
+    requests = request_rows(quotas.join(known.hint("merge"), spec.GROUP_COL, "left_semi"), spec.GROUP_COL)
     draws = members.draw(requests, REPORTED)
     members.combine(draws, [spec.GROUP_COL, SAMPLE_NO]).write.parquet(paths["synthetic"])
     return paths
